@@ -107,7 +107,7 @@ def questions_with_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 def answers_for_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per (current answer, top-tag row of its question)."""
     f = Forum(spark, data_dir)
-    return threads.answers_for_tags(f.current, f.top_tags())
+    return threads.answers_for_tags(f.current, f.top_tags()).select("_Id", "_Body", "_Tags", "_OwnerUserId")
 
 
 def question_comments(spark: SparkSession, data_dir: str) -> DataFrame:

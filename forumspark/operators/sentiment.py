@@ -53,19 +53,20 @@ def _hits(docs: DataFrame, key: str, text: Column, lex: DataFrame,
         ((caps > 0) & (caps < n)).alias("_cap"),
         (F.array_position(F.transform("_w", F.lower), "but") - 1).cast("int").alias("_but"),
     )
-    # Positions -1 (the text's summary row) to n-1; each token is read from the
-    # row's own array, and neighbours are read only for lexicon hits.
-    exploded = prepared.select(
-        *carry, "_w", "_amp", "_n", "_cap", "_but",
-        F.explode(F.sequence(F.lit(-1), F.size("_w") - 1)).alias("pos"))
-    exploded = exploded.withColumn("t", F.get("_w", F.col("pos")))
+    # One small struct per token (the token and its five neighbours) plus a
+    # summary entry at position -1.  Exploding these keeps the work linear in
+    # the text length: the token array itself is never copied per row.
+    near = {"p1": -1, "p2": -2, "p3": -3, "n1": 1, "n2": 2}
+    summary = F.struct(F.lit(-1).alias("pos"), F.lit(None).cast("string").alias("t"),
+                       *[F.lit(None).cast("string").alias(k) for k in near])
+    entries = F.transform("_w", lambda t, i: F.struct(
+        i.alias("pos"), t.alias("t"), *[F.get("_w", i + d).alias(k) for k, d in near.items()]))
+    exploded = prepared.select(*carry, "_amp", "_n", "_cap", "_but",
+                               F.inline(F.concat(F.array(summary), entries)))
     tok = lex.select(F.col("lex_token").alias("_tok"), "lex_valence")
     joined = (exploded.join(tok, F.lower(F.col("t")) == F.col("_tok"), "left")
-              .where((F.col("pos") < 0) | F.col("lex_valence").isNotNull()))
-    near = {"p1": -1, "p2": -2, "p3": -3, "n1": 1, "n2": 2}
-    joined = joined.select(
-        *carry, "_amp", "_n", "_cap", "_but", "pos", "t", "lex_valence",
-        *[F.when(F.col("pos") >= 0, F.get("_w", F.col("pos") + d)).alias(k) for k, d in near.items()])
+              .where((F.col("pos") < 0) | F.col("lex_valence").isNotNull())
+              .drop("_tok"))
     flags = []
     for k in ("p1", "p2", "p3"):
         side = lex.select(F.col("lex_token").alias(f"_{k}_tok"))

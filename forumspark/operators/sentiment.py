@@ -9,7 +9,9 @@ are applied:
 
 * a repeated token takes the valence computed at its first occurrence,
 * valences before the first "but" are halved and those after it raised by half,
-* the sums are taken in token order, so results do not depend on partitioning.
+* the sums are taken in token order, so results do not depend on partitioning;
+  the total uses compensated summation, as Python's ``sum`` of floats does,
+  while the positive and negative sums are plain running sums.
 
 Scores follow the VADER rules: ``neg``, ``neu`` and ``pos`` rounded to 3
 places and ``compound`` to 4, all as Python's ``round`` would.  An empty or
@@ -84,6 +86,14 @@ def _hits(docs: DataFrame, key: str, text: Column, lex: DataFrame,
                          factor.alias("_f"))
 
 
+def _compensated_add(acc: Column, x: Column) -> Column:
+    """One step of Neumaier's compensated sum, the float summation of Python's ``sum``."""
+    a, v = acc["s"], x["_v"]
+    t = a + v
+    c = acc["c"] + F.when(F.abs(a) >= F.abs(v), (a - t) + v).otherwise((v - t) + a)
+    return F.struct(t.alias("s"), c.alias("c"))
+
+
 def _finish(hits: DataFrame, key: str) -> DataFrame:
     """Per key: fold the hits in token order into the four scores."""
     first = Window.partitionBy(key, "t").orderBy("pos")
@@ -95,7 +105,8 @@ def _finish(hits: DataFrame, key: str) -> DataFrame:
                               F.struct("pos", "_v"))).alias("_s"),
     )
     s = F.array_sort("_s")
-    total = F.aggregate(s, F.lit(0.0), lambda a, x: a + x["_v"])
+    total = F.aggregate(s, F.struct(F.lit(0.0).alias("s"), F.lit(0.0).alias("c")), _compensated_add,
+                        lambda a: F.when(a["c"] != 0, a["s"] + a["c"]).otherwise(a["s"]))
     pos_sum = F.aggregate(s, F.lit(0.0), lambda a, x: F.when(x["_v"] > 0, a + (x["_v"] + 1.0)).otherwise(a))
     neg_sum = F.aggregate(s, F.lit(0.0), lambda a, x: F.when(x["_v"] < 0, a + (x["_v"] - 1.0)).otherwise(a))
     out = agg.select(

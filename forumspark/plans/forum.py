@@ -486,14 +486,15 @@ def vote_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     return Forum(spark, data_dir).users.select("_Id", ratio().alias("UpVotesToDownVotes"))
 
 
-def reputation_experts_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def reputation_experts_report(spark: SparkSession, data_dir: str, output: str | None = None,
+                              n_users: int = TOP_USERS) -> DataFrame:
     """Sentiment of the posts of the 100 highest-reputation users, written as a one-file CSV.
 
     Only the top users' posts are scored: the raw feed is filtered by a
     broadcast semi-join against the 100 ids before any text work.
     """
     f = Forum(spark, data_dir)
-    top = _top_user_ids(f)
+    top = F.broadcast(top_users(f.users, n_users))
     ids = top.select(F.col("UserId").alias("_TopId"))
     owned = f.posts.join(ids, F.col("_OwnerUserId") == F.col("_TopId"), "left_semi")
     scores = f.post_scores(rows=owned)

@@ -47,7 +47,8 @@ def pair_bins(df: DataFrame, features: list[str], label: str, bins: int = 10) ->
         if lo is None or hi is None or hi == lo:
             return F.when(x.isNotNull(), F.lit(0))
         b = F.floor(F.lit(float(bins)) * (x - F.lit(lo)) / F.lit(hi - lo)).cast("int")
-        return F.least(b, F.lit(bins - 1))
+        # least() skips NULLs, so a missing value is kept NULL explicitly.
+        return F.when(x.isNotNull(), F.least(b, F.lit(bins - 1)))
 
     cells = [F.struct(F.lit(x).alias("feature_x"), F.lit(y).alias("feature_y"),
                       F.col(f"_b_{x}").alias("x_bin"), F.col(f"_b_{y}").alias("y_bin"))

@@ -33,18 +33,25 @@ def build_session(app_name: str = "forumspark", master: str | None = None,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for checkpoints and job outputs.
 
-    On a cluster this setting names storage every executor can reach.  When it
-    is unset (a local run), a fresh folder is made and registered so that
-    ``DataFrame.checkpoint`` and the jobs that write state have a home.
+    On a cluster ``spark.checkpoint.dir`` names storage every executor can
+    reach, and it is used as is.  Without it, the context's own checkpoint
+    folder is used, and only when neither exists (a local run) a fresh folder
+    is made and registered with the context.
     """
+    sc = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_KEY, None)
-    if not root:
-        root = tempfile.mkdtemp(prefix="forumspark-")
-        spark.conf.set(CHECKPOINT_KEY, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    if root:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(root)
+        return root
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    root = tempfile.mkdtemp(prefix="forumspark-")
+    sc.setCheckpointDir(root)
+    return sc.getCheckpointDir() or root
 
 
 def work_path(spark: SparkSession, name: str) -> str:

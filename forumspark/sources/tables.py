@@ -27,9 +27,13 @@ def write_csv_report(df: DataFrame, path: str, order: list | None = None) -> Dat
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
                   partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet and return the table read back."""
+    """Write ``df`` as Parquet and return the table read back with the written schema.
+
+    Partition columns come back with their declared types rather than types
+    guessed from folder names.
+    """
     w = df.write.mode(mode)
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

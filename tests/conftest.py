@@ -22,9 +22,8 @@ def spark():
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.driver.memory", "6g")
+               .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="forumspark-tests-"))
                .getOrCreate())
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="forumspark-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

@@ -40,50 +40,47 @@ def lexicon_lookup(lexicon: DataFrame) -> DataFrame:
 
 def _hits(docs: DataFrame, key: str, text: Column, lex: DataFrame,
           carry: list[str]) -> DataFrame:
-    """Lexicon hits and one summary row (pos = -1) per input row."""
-    words = vader.tokens(text)
-    prepared = docs.select(
-        *[F.col(c) for c in carry],
-        words.alias("_w"),
-        vader.emphasis(text).alias("_amp"),
-    )
+    """Lexicon hits, "but" markers and one summary row (pos = -1) per input row.
+
+    Tokens are exploded with their positions while the row's token array is
+    still at hand; the punctuation rule and the lexicon lookup then run on
+    single tokens, and neighbours are read from the array only for the few
+    rows that survive the lookup.
+    """
+    words = vader.raw_tokens(text)
+    prepared = docs.select(*[F.col(c) for c in carry], words.alias("_w"),
+                           vader.emphasis(text).alias("_amp"))
     n = F.size("_w")
     caps = F.size(F.filter("_w", vader.is_upper))
-    prepared = prepared.select(
-        *carry, "_w", "_amp",
-        n.alias("_n"),
-        ((caps > 0) & (caps < n)).alias("_cap"),
-        (F.array_position(F.transform("_w", F.lower), "but") - 1).cast("int").alias("_but"),
-    )
-    # One small struct per token (the token and its five neighbours) plus a
-    # summary entry at position -1.  Exploding these keeps the work linear in
-    # the text length: the token array itself is never copied per row.
+    prepared = prepared.select(*carry, "_w", "_amp", n.alias("_n"),
+                               ((caps > 0) & (caps < n)).alias("_cap"))
+    exploded = prepared.select(
+        *carry, "_w", "_amp", "_n", "_cap",
+        F.posexplode(F.concat(F.array(F.lit(None).cast("string")), "_w")).alias("_q", "_raw"))
+    exploded = exploded.select(*carry, "_w", "_amp", "_n", "_cap", (F.col("_q") - 1).alias("pos"),
+                               vader.strip_punct_run(F.col("_raw")).alias("t"))
+    main = lex.alias("_lex")
+    joined = (exploded.join(main, F.lower(F.col("t")) == F.col("_lex.lex_token"), "left")
+              .where((F.col("pos") < 0) | F.col("_lex.lex_valence").isNotNull() | (F.lower(F.col("t")) == "but")))
     near = {"p1": -1, "p2": -2, "p3": -3, "n1": 1, "n2": 2}
-    summary = F.struct(F.lit(-1).alias("pos"), F.lit(None).cast("string").alias("t"),
-                       *[F.lit(None).cast("string").alias(k) for k in near])
-    entries = F.transform("_w", lambda t, i: F.struct(
-        i.alias("pos"), t.alias("t"), *[F.get("_w", i + d).alias(k) for k, d in near.items()]))
-    exploded = prepared.select(*carry, "_amp", "_n", "_cap", "_but",
-                               F.inline(F.concat(F.array(summary), entries)))
-    tok = lex.select(F.col("lex_token").alias("_tok"), "lex_valence")
-    joined = (exploded.join(tok, F.lower(F.col("t")) == F.col("_tok"), "left")
-              .where((F.col("pos") < 0) | F.col("lex_valence").isNotNull())
-              .drop("_tok"))
+    joined = joined.select(
+        *carry, "_amp", "_n", "_cap", "pos", "t",
+        F.col("_lex.lex_valence").alias("_hit_valence"),
+        (F.lower(F.col("t")) == "but").alias("_is_but"),
+        *[F.when(F.col("pos") >= 0, vader.strip_punct_run(F.get("_w", F.col("pos") + d))).alias(k)
+          for k, d in near.items()])
     flags = []
     for k in ("p1", "p2", "p3"):
-        side = lex.select(F.col("lex_token").alias(f"_{k}_tok"))
-        joined = joined.join(side, F.lower(F.col(k)) == F.col(f"_{k}_tok"), "left")
-        flags.append(F.col(f"_{k}_tok").isNotNull())
-    joined = joined.select("*", *[f.alias(f"_in{i + 1}") for i, f in enumerate(flags)])
-    for name, expr in vader.valence_steps("t", "lex_valence", "p1", "p2", "p3",
+        side = lex.alias(f"_lex_{k}")
+        joined = joined.join(side, F.lower(F.col(k)) == F.col(f"_lex_{k}.lex_token"), "left")
+        flags.append(F.col(f"_lex_{k}.lex_token").isNotNull())
+    joined = joined.select(*carry, "_amp", "_n", "_cap", "pos", "t", "_hit_valence", "_is_but",
+                           *near, *[f.alias(f"_in{i + 1}") for i, f in enumerate(flags)])
+    for name, expr in vader.valence_steps("t", "_hit_valence", "p1", "p2", "p3",
                                           "_in1", "_in2", "_in3", "n1", "n2", "_cap", "_val"):
         joined = joined.withColumn(name, expr)
-    but = F.col("_but")
-    factor = (F.when(but < 0, F.lit(1.0)).when(F.col("pos") < but, F.lit(0.5))
-              .when(F.col("pos") > but, F.lit(1.5)).otherwise(F.lit(1.0)))
-    return joined.select(*carry, "_amp", "_n", "pos", "t",
-                         F.when(F.col("pos") >= 0, F.col("_val")).alias("_v"),
-                         factor.alias("_f"))
+    value = F.when((F.col("pos") >= 0) & F.col("_hit_valence").isNotNull(), F.col("_val"))
+    return joined.select(*carry, "_amp", "_n", "pos", "t", "_is_but", value.alias("_v"))
 
 
 def _compensated_add(acc: Column, x: Column) -> Column:
@@ -95,16 +92,23 @@ def _compensated_add(acc: Column, x: Column) -> Column:
 
 
 def _finish(hits: DataFrame, key: str) -> DataFrame:
-    """Per key: fold the hits in token order into the four scores."""
+    """Per key: apply the first-occurrence and "but" rules and fold the hits in token order."""
     first = Window.partitionBy(key, "t").orderBy("pos")
-    valued = hits.withColumn("_v", F.when(F.col("pos") >= 0, F.first("_v").over(first) * F.col("_f")))
+    valued = hits.withColumn("_v", F.when(F.col("_v").isNotNull(), F.first("_v").over(first)))
     agg = valued.groupBy(key).agg(
         F.max(F.when(F.col("pos") < 0, F.col("_n"))).alias("_n"),
         F.max(F.when(F.col("pos") < 0, F.col("_amp"))).alias("_amp"),
-        F.collect_list(F.when((F.col("pos") >= 0) & (F.col("_v") != 0),
+        F.min(F.when((F.col("pos") >= 0) & F.col("_is_but"), F.col("pos"))).alias("_but"),
+        F.collect_list(F.when(F.col("_v").isNotNull() & (F.col("_v") != 0),
                               F.struct("pos", "_v"))).alias("_s"),
     )
-    s = F.array_sort("_s")
+    but = F.coalesce(F.col("_but"), F.lit(-1))
+    scaled = F.transform(F.array_sort("_s"), lambda x: F.struct(
+        x["pos"].alias("pos"),
+        (x["_v"] * F.when(but < 0, F.lit(1.0)).when(x["pos"] < but, F.lit(0.5))
+         .when(x["pos"] > but, F.lit(1.5)).otherwise(F.lit(1.0))).alias("_v")))
+    agg = agg.select(key, "_n", "_amp", scaled.alias("_s"))
+    s = F.col("_s")
     total = F.aggregate(s, F.struct(F.lit(0.0).alias("s"), F.lit(0.0).alias("c")), _compensated_add,
                         lambda a: F.when(a["c"] != 0, a["s"] + a["c"]).otherwise(a["s"]))
     pos_sum = F.aggregate(s, F.lit(0.0), lambda a, x: F.when(x["_v"] > 0, a + (x["_v"] + 1.0)).otherwise(a))

@@ -170,3 +170,16 @@ def polarity_flags(compound: Column | str = "compound") -> list[Column]:
     c = F.col(compound) if isinstance(compound, str) else compound
     return [F.when(c > 0.05, 1).otherwise(0).alias("overall_is_positive"),
             F.when(c < -0.05, 1).otherwise(0).alias("overall_is_negative")]
+
+
+def with_sentiment(df: DataFrame, key: str, text: str, lexicon: DataFrame, html: bool = True) -> DataFrame:
+    """Every row and column of ``df`` plus the four scores and two polarity flags of ``text``.
+
+    Rows sharing a key are expected to share the text (as after a fan-out over
+    tags); each key is scored once and the scores are joined back, so a text is
+    never counted once per copy.
+    """
+    scores = score_text(df.select(key, text), key, text, lexicon, html=html)
+    return df.join(scores, key, "left").select(
+        *df.columns, *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in SCORE_COLUMNS],
+        *polarity_flags(F.coalesce(F.col("compound"), F.lit(0.0))))

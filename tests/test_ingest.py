@@ -91,3 +91,26 @@ def test_incremental_scoring_scores_only_changes(spark, sf001):
     want = {(r._Id, r._LastActivityDate) for r in latest_versions(posts).collect()}
     assert {(r._Id, r._LastActivityDate) for r in out.collect()} == want
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, out.collect()))
+
+
+def test_xml_rows_with_inferred_schema(spark):
+    folder = tempfile.mkdtemp(prefix="xml-")
+    path = os.path.join(folder, "Posts.xml")
+    with open(path, "w", encoding="utf-8") as fh:
+        # A made-up dump file for the test.
+        fh.write('<?xml version="1.0" encoding="utf-8"?>\n<posts>\n'
+                 '  <row Id="1" PostTypeId="1" Tags="&lt;c#&gt;" Body="&lt;p&gt;a &amp;amp; b&lt;/p&gt;" />\n'
+                 '  <row Id="2" PostTypeId="2" ParentId="1" Body="" />\n</posts>\n')
+    rows = {r._Id: r for r in xml_dump.read_xml_rows(spark, path).collect()}
+    assert set(rows) == {1, 2}
+    assert rows[1]._Tags == "<c#>" and rows[1]._Body == "<p>a &amp; b</p>" and rows[2]._ParentId == 1
+
+
+def test_with_sentiment_keeps_rows_and_scores_each_key_once(spark):
+    from forumspark.operators.sentiment import with_sentiment
+    lex = spark.createDataFrame([("good", 1.9)], "token string, valence double")
+    # Rows fanned out over tags share their text; all rows and columns stay.
+    df = spark.createDataFrame([(1, "a", "good"), (1, "b", "good"), (2, "a", None)], "id long, tag string, body string")
+    out = with_sentiment(df, "id", "body", lex).collect()
+    assert len(out) == 3 and out[0].asDict().keys() >= {"id", "tag", "body", "compound", "overall_is_positive"}
+    assert {r.compound for r in out if r.id == 1} == {0.4404} and [r.compound for r in out if r.id == 2] == [0.0]

@@ -38,10 +38,12 @@ NAMED_ENTITIES = {
 
 
 def _named_map() -> Column:
-    args = []
-    for name, text in NAMED_ENTITIES.items():
-        args += [F.lit(name), F.lit(text)]
-    return F.create_map(*args)
+    body = ", ".join(f"'{name}', {_sql_text(text)}" for name, text in NAMED_ENTITIES.items())
+    return F.expr(f"map({body})")
+
+
+def _sql_text(v: str) -> str:
+    return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def _codepoint_text(cp: Column) -> Column:

@@ -58,7 +58,7 @@ def _hits(docs: DataFrame, key: str, text: Column, lex: DataFrame,
         *carry, "_w", "_amp", "_n", "_cap",
         F.posexplode(F.concat(F.array(F.lit(None).cast("string")), "_w")).alias("_q", "_raw"))
     exploded = exploded.select(*carry, "_w", "_amp", "_n", "_cap", (F.col("_q") - 1).alias("pos"),
-                               vader.strip_punct_run(F.col("_raw")).alias("t"))
+                               vader.strip_punct_run("_raw").alias("t"))
     main = lex.alias("_lex")
     joined = (exploded.join(main, F.lower(F.col("t")) == F.col("_lex.lex_token"), "left")
               .where((F.col("pos") < 0) | F.col("_lex.lex_valence").isNotNull() | (F.lower(F.col("t")) == "but")))
@@ -67,7 +67,7 @@ def _hits(docs: DataFrame, key: str, text: Column, lex: DataFrame,
         *carry, "_amp", "_n", "_cap", "pos", "t",
         F.col("_lex.lex_valence").alias("_hit_valence"),
         (F.lower(F.col("t")) == "but").alias("_is_but"),
-        *[F.when(F.col("pos") >= 0, vader.strip_punct_run(F.get("_w", F.col("pos") + d))).alias(k)
+        *[F.when(F.col("pos") >= 0, vader.strip_punct_run(f"get(_w, pos + ({d}))")).alias(k)
           for k, d in near.items()])
     flags = []
     for k in ("p1", "p2", "p3"):
@@ -76,9 +76,11 @@ def _hits(docs: DataFrame, key: str, text: Column, lex: DataFrame,
         flags.append(F.col(f"_lex_{k}.lex_token").isNotNull())
     joined = joined.select(*carry, "_amp", "_n", "_cap", "pos", "t", "_hit_valence", "_is_but",
                            *near, *[f.alias(f"_in{i + 1}") for i, f in enumerate(flags)])
-    for name, expr in vader.valence_steps("t", "_hit_valence", "p1", "p2", "p3",
-                                          "_in1", "_in2", "_in3", "n1", "n2", "_cap", "_val"):
-        joined = joined.withColumn(name, expr)
+    # One projection: each rule step names the previous one (lateral aliases),
+    # which keeps both the plan and its analysis small.
+    steps = vader.valence_steps("t", "_hit_valence", "p1", "p2", "p3",
+                                "_in1", "_in2", "_in3", "n1", "n2", "_cap", "_val")
+    joined = joined.select("*", *[expr.alias(name) for name, expr in steps])
     value = F.when((F.col("pos") >= 0) & F.col("_hit_valence").isNotNull(), F.col("_val"))
     return joined.select(*carry, "_amp", "_n", "pos", "t", "_is_but", value.alias("_v"))
 

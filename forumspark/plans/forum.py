@@ -416,12 +416,17 @@ def question_answer_sentiment_gap(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def comment_sentiment_by_post_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Comment sentiment on questions, answers and other post types."""
+    """Comment sentiment on questions, answers and other post types.
+
+    Scores are summed per commented post first, so a post drawing a large
+    share of all comments is one row when it meets the posts table.
+    """
     f = Forum(spark, data_dir)
+    per_post = (f.comments.select("_Id", "_PostId").join(f.comment_scores(), "_Id")
+                .groupBy("_PostId").agg(*_score_sums()))
     posts = f.current.select(F.col("_Id").alias("_PId"), "_PostTypeId")
-    rows = (f.comments.select("_Id", "_PostId").join(f.comment_scores(), "_Id")
-            .join(posts, F.col("_PostId") == F.col("_PId")))
-    return rows.groupBy("_PostTypeId").agg(F.count(F.lit(1)).alias("comments"), *four_means())
+    rows = per_post.join(posts, F.col("_PostId") == F.col("_PId"))
+    return rows.groupBy("_PostTypeId").agg(F.sum("_rows").alias("comments"), *_means_from_sums())
 
 
 # ----------------------------------------------------------------- experts
@@ -522,16 +527,33 @@ def user_sentiment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("total_posts"))
 
 
+def _score_sums() -> list:
+    """Per-group sums of the four scores and the row count, for means after a join."""
+    return [F.sum(c).alias(f"_sum_{c}") for c in ("positive", "negative", "neutral", "compound")] + [
+        F.count(F.lit(1)).alias("_rows")]
+
+
+def _means_from_sums() -> list:
+    return [(F.sum(f"_sum_{c}") / F.sum("_rows")).alias(f"average_{c}")
+            for c in ("positive", "negative", "neutral", "compound")]
+
+
 def sentiment_by_reputation_band(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Post sentiment by the owner's reputation band, floor(log10(reputation))."""
+    """Post sentiment by the owner's reputation band, floor(log10(reputation)).
+
+    Scores are summed per owner before the join with users, so an owner with a
+    large share of all posts arrives at the join as a single row.
+    """
     f = Forum(spark, data_dir)
+    per_owner = (f.current.where(F.col("_OwnerUserId").isNotNull()).select("_Id", "_OwnerUserId")
+                 .join(f.post_scores(F.col("_OwnerUserId").isNotNull()), "_Id")
+                 .groupBy("_OwnerUserId").agg(*_score_sums()))
     users = f.users.select(F.col("_Id").alias("_UId"), "_Reputation")
-    rows = (f.current.select("_Id", "_OwnerUserId").join(users, F.col("_OwnerUserId") == F.col("_UId"))
-            .join(f.post_scores(F.col("_OwnerUserId").isNotNull()), "_Id"))
     rep = F.col("_Reputation")
     band = F.when(rep >= 1, F.floor(F.log10(rep.cast("double")))).otherwise(F.lit(0)).cast("int")
+    rows = per_owner.join(users, F.col("_OwnerUserId") == F.col("_UId"))
     return rows.groupBy(band.alias("band")).agg(
-        F.countDistinct("_OwnerUserId").alias("users"), F.count(F.lit(1)).alias("posts"), *four_means())
+        F.count(F.lit(1)).alias("users"), F.sum("_rows").alias("posts"), *_means_from_sums())
 
 
 def user_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -574,9 +596,15 @@ def tag_badge_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_commenters_per_tag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct commenters on the questions of each tag (HyperLogLog, about 1% error)."""
+    """Estimated distinct commenters on the questions of each tag.
+
+    One HyperLogLog sketch of commenter ids is built per post and the sketches
+    are merged per tag, so a post with a large share of all comments is one
+    small sketch at the join; the estimate's relative error is under 1%.
+    """
     f = Forum(spark, data_dir)
     q = tag_ops.distinct_question_tags(f.current).select(F.col("_Id").alias("_QId"), "_Tags")
-    c = f.comments.where(F.col("_UserId").isNotNull()).select("_PostId", "_UserId").distinct()
-    rows = c.join(q, F.col("_PostId") == F.col("_QId"))
-    return rows.groupBy("_Tags").agg(F.approx_count_distinct("_UserId", 0.01).alias("commenters"))
+    sketches = (f.comments.where(F.col("_UserId").isNotNull())
+                .groupBy("_PostId").agg(F.hll_sketch_agg("_UserId", 14).alias("_hll")))
+    rows = sketches.join(q, F.col("_PostId") == F.col("_QId"))
+    return rows.groupBy("_Tags").agg(F.hll_sketch_estimate(F.hll_union_agg("_hll")).alias("commenters"))

@@ -345,14 +345,19 @@ def sampled_overall_sentiment(spark: SparkSession, data_dir: str, fraction: floa
     """
     f = Forum(spark, data_dir)
     from forumspark.operators.versions import latest_versions
-    n = latest_versions(f.posts).count()
-    if n <= 30:
-        frac = 1.0
-    else:
-        frac = min(1.0, max(fraction, 60.0 / n))
+    keys = latest_versions(f.posts).select("_Id")
+    n = keys.count()
     buckets = 1_000_000
-    pick = F.pmod(F.xxhash64(F.col("_Id"), F.lit(seed)), F.lit(buckets)) < F.lit(int(frac * buckets))
-    scores = f.post_scores(pick if frac < 1.0 else None)
+    frac = 1.0 if n <= 30 else min(1.0, max(fraction, 60.0 / n))
+
+    def chosen(fr):
+        return F.pmod(F.xxhash64(F.col("_Id"), F.lit(seed)), F.lit(buckets)) < F.lit(int(fr * buckets))
+
+    # The hash sample is sized on the narrow key table; it is widened until it
+    # holds at least 30 posts.
+    while frac < 1.0 and keys.where(chosen(frac)).count() < 30:
+        frac = min(1.0, frac * 2)
+    scores = f.post_scores(chosen(frac) if frac < 1.0 else None)
     agg = scores.agg(F.count(F.lit(1)).alias("sample_size"), F.avg("compound").alias("estimate"),
                      F.stddev_samp("compound").alias("_sd"))
     err = F.lit(0.0) if frac >= 1.0 else F.coalesce(F.col("_sd") / F.sqrt(F.col("sample_size")), F.lit(0.0))

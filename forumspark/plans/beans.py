@@ -59,12 +59,14 @@ def bean_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
 def prepare_from_arff(spark: SparkSession, arff_path: str, output_dir: str) -> dict[str, DataFrame]:
     """The notebook end to end from an ARFF file.
 
-    Loads the file with its declared types, counts classes, splits 80/20,
-    standardises each split and writes ``train`` and ``test`` Parquet tables
-    under ``output_dir``.  Returns the class counts and the scaled rows.
+    Loads the file with its declared types, counts classes (written as the
+    ``class_counts`` table), splits 80/20, standardises each split and writes
+    ``train`` and ``test`` Parquet tables under ``output_dir``.  Returns the
+    class counts and the scaled rows.
     """
     beans = read_arff(spark, arff_path)
-    counts = class_counts(beans, LABEL)
+    class_counts(beans, LABEL).write.mode("overwrite").parquet(os.path.join(output_dir, "class_counts"))
+    counts = spark.read.parquet(os.path.join(output_dir, "class_counts"))
     scaled = split_and_standardize(beans)
     scaled.write.mode("overwrite").partitionBy("split").parquet(os.path.join(output_dir, "scaled"))
     back = spark.read.parquet(os.path.join(output_dir, "scaled"))

@@ -374,21 +374,31 @@ def monthly_sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def accepted_vs_other_answer_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per top tag: counts and mean compound of accepted answers versus other answers."""
+    """Per top tag: counts and mean compound of accepted answers versus other answers.
+
+    An answer is flagged as accepted by a join on its own (unique) id, and the
+    answers are then summed per (question, flag), so a question drawing a large
+    share of all answers meets the tag rows as at most two rows.
+    """
     f = Forum(spark, data_dir)
     cur = f.current
-    q = (tag_ops.distinct_question_tags(cur, ["_AcceptedAnswerId"])
-         .join(f.top_tags().select("_Tags"), "_Tags", "left_semi")
-         .select(F.col("_Id").alias("_QId"), "_Tags", "_AcceptedAnswerId"))
+    acc = (cur.where((F.col("_PostTypeId") == 1) & F.col("_AcceptedAnswerId").isNotNull())
+           .select(F.col("_AcceptedAnswerId").alias("_AccId"), F.col("_Id").alias("_AccQ")))
     answers = (cur.where(F.col("_PostTypeId") == 2).select("_Id", "_ParentId")
-               .join(f.post_scores(F.col("_PostTypeId") == 2), "_Id"))
-    rows = answers.join(q, F.col("_ParentId") == F.col("_QId")).withColumn(
-        "_acc", F.coalesce(F.col("_AcceptedAnswerId") == F.col("_Id"), F.lit(False)))
+               .join(f.post_scores(F.col("_PostTypeId") == 2), "_Id")
+               .join(acc, (F.col("_Id") == F.col("_AccId")) & (F.col("_ParentId") == F.col("_AccQ")), "left")
+               .withColumn("_acc", F.col("_AccId").isNotNull()))
+    per_q = answers.groupBy("_ParentId", "_acc").agg(F.count(F.lit(1)).alias("_n"), F.sum("compound").alias("_s"))
+    q = (tag_ops.distinct_question_tags(cur).join(f.top_tags().select("_Tags"), "_Tags", "left_semi")
+         .select(F.col("_Id").alias("_QId"), "_Tags"))
+    rows = per_q.join(q, F.col("_ParentId") == F.col("_QId"))
+    n_acc = F.sum(F.when(F.col("_acc"), F.col("_n")))
+    n_other = F.sum(F.when(~F.col("_acc"), F.col("_n")))
     return rows.groupBy("_Tags").agg(
-        F.sum(F.when(F.col("_acc"), 1).otherwise(0)).cast("bigint").alias("accepted_answers"),
-        F.sum(F.when(~F.col("_acc"), 1).otherwise(0)).cast("bigint").alias("other_answers"),
-        F.avg(F.when(F.col("_acc"), F.col("compound"))).alias("accepted_compound"),
-        F.avg(F.when(~F.col("_acc"), F.col("compound"))).alias("other_compound"))
+        F.coalesce(n_acc, F.lit(0)).cast("bigint").alias("accepted_answers"),
+        F.coalesce(n_other, F.lit(0)).cast("bigint").alias("other_answers"),
+        (F.sum(F.when(F.col("_acc"), F.col("_s"))) / n_acc).alias("accepted_compound"),
+        (F.sum(F.when(~F.col("_acc"), F.col("_s"))) / n_other).alias("other_compound"))
 
 
 def negative_comment_hotspots(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:

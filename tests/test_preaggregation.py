@@ -50,3 +50,24 @@ def test_commenter_estimate_within_five_percent(spark, sf001):
              .agg(F.countDistinct("_UserId").alias("n")).collect()}
     assert set(got) == set(exact)
     assert all(abs(got[t] - n) <= 0.05 * n for t, n in exact.items())
+
+
+def test_accepted_vs_other_matches_join_first(spark, odd):
+    got = {r._Tags: r for r in forum.accepted_vs_other_answer_sentiment(spark, odd).collect()}
+    f = Forum(spark, odd)
+    from forumspark.operators.tags import distinct_question_tags
+    cur = f.current
+    q = (distinct_question_tags(cur, ["_AcceptedAnswerId"]).join(f.top_tags().select("_Tags"), "_Tags", "left_semi")
+         .select(F.col("_Id").alias("_QId"), "_Tags", "_AcceptedAnswerId"))
+    answers = cur.where(F.col("_PostTypeId") == 2).select("_Id", "_ParentId").join(f.post_scores(), "_Id")
+    rows = answers.join(q, F.col("_ParentId") == F.col("_QId")).withColumn(
+        "_acc", F.coalesce(F.col("_AcceptedAnswerId") == F.col("_Id"), F.lit(False)))
+    want = {r._Tags: r for r in rows.groupBy("_Tags").agg(
+        F.sum(F.when(F.col("_acc"), 1).otherwise(0)).alias("a"), F.sum(F.when(~F.col("_acc"), 1).otherwise(0)).alias("o"),
+        F.avg(F.when(F.col("_acc"), F.col("compound"))).alias("ac"),
+        F.avg(F.when(~F.col("_acc"), F.col("compound"))).alias("oc")).collect()}
+    assert set(got) == set(want)
+    for k, w in want.items():
+        g = got[k]
+        assert (g.accepted_answers, g.other_answers) == (w.a, w.o)
+        assert _close(g.accepted_compound, w.ac) and _close(g.other_compound, w.oc)

@@ -281,6 +281,24 @@ def _answer_rows(f: Forum, extra: list[str] | None = None) -> DataFrame:
     return threads.answers_for_tags(cur, f.top_tags(), cols, answers=answers)
 
 
+def _answer_tag_sums(f: Forum, by_owner: bool) -> DataFrame:
+    """Answer score sums per (top-tag row of the parent question[, answer owner]).
+
+    Answers are summed per parent question (and owner) before they meet the
+    question's tag rows, so a question drawing a large share of all answers
+    arrives at that join as one row per owner.  A repeated top tag on a
+    question repeats its sums, as each (answer, tag) row counts once.
+    """
+    cur = f.current
+    keys = ["_ParentId"] + (["_OwnerUserId"] if by_owner else [])
+    answers = (cur.where(F.col("_PostTypeId") == 2).select("_Id", "_ParentId", "_OwnerUserId")
+               .join(f.post_scores(F.col("_PostTypeId") == 2), "_Id"))
+    per_parent = answers.groupBy(*keys).agg(*_score_sums())
+    q = (threads.questions_with_tags(cur, f.top_tags(), with_body=False)
+         .select(F.col("_Id").alias("_QId"), "_Tags"))
+    return per_parent.join(q, F.col("_ParentId") == F.col("_QId"))
+
+
 def question_sentiment_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean sentiment of question bodies for each of the 20 most used tags."""
     return _tag_means(_question_rows(Forum(spark, data_dir)))
@@ -288,7 +306,8 @@ def question_sentiment_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def answer_sentiment_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean sentiment of answer bodies per top tag, an answer taking its question's tags."""
-    return _tag_means(_answer_rows(Forum(spark, data_dir)))
+    rows = _answer_tag_sums(Forum(spark, data_dir), by_owner=False)
+    return rows.groupBy("_Tags").agg(*_means_from_sums())
 
 
 def question_comment_sentiment_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -446,9 +465,21 @@ def comment_sentiment_by_post_type(spark: SparkSession, data_dir: str) -> DataFr
 
 # ----------------------------------------------------------------- experts
 
+def _answerer_sums(f: Forum) -> DataFrame:
+    rows = _answer_tag_sums(f, by_owner=True)
+    owned = F.col("_OwnerUserId").isNotNull()
+    return rows.groupBy("_Tags", "_OwnerUserId").agg(
+        F.sum(F.when(owned, F.col("_rows")).otherwise(F.lit(0))).cast("bigint").alias("total_accepted_answers"),
+        *_means_from_sums())
+
+
 def answerer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per (top tag, answerer): answer count and mean answer sentiment, ownerless group included."""
-    return summarise_answerers(_answer_rows(Forum(spark, data_dir)))
+    """Per (top tag, answerer): answer count and mean answer sentiment, ownerless group included.
+
+    ``total_accepted_answers`` counts all of the answerer's answers under the
+    tag (0 for the ownerless group); acceptance is not tested.
+    """
+    return _answerer_sums(Forum(spark, data_dir))
 
 
 def top_answerers_per_tag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -461,7 +492,7 @@ def top_answerers_per_tag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _tag_experts(f: Forum) -> DataFrame:
-    summary = summarise_answerers(_answer_rows(f).where(F.col("_OwnerUserId").isNotNull()))
+    summary = _answerer_sums(f).where(F.col("_OwnerUserId").isNotNull())
     top = top_per_group(summary, "_Tags", "total_accepted_answers", "_OwnerUserId", EXPERTS_PER_TAG)
     users = f.users.select("_Id", "_DisplayName", "_UpVotes", "_DownVotes")
     return (top.join(users, F.col("_OwnerUserId") == F.col("_Id"))

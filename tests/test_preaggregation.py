@@ -71,3 +71,19 @@ def test_accepted_vs_other_matches_join_first(spark, odd):
         g = got[k]
         assert (g.accepted_answers, g.other_answers) == (w.a, w.o)
         assert _close(g.accepted_compound, w.ac) and _close(g.other_compound, w.oc)
+
+
+def test_answer_sums_match_row_level_join(spark, odd):
+    from forumspark.operators.experts import answerer_summary as row_level_summary
+    f = Forum(spark, odd)
+    rows = forum._answer_rows(f)
+    want = {(r._Tags, r._OwnerUserId): r for r in row_level_summary(rows).collect()}
+    got = {(r._Tags, r._OwnerUserId): r for r in forum.answerer_summary(spark, odd).collect()}
+    assert set(got) == set(want)
+    for k, w in want.items():
+        assert got[k].total_accepted_answers == w.total_accepted_answers
+        for c in ("average_positive", "average_negative", "average_neutral", "average_compound"):
+            assert _close(got[k][c], w[c]), (k, c)
+    by_tag = {r._Tags: r.average_compound for r in rows.groupBy("_Tags").agg(F.avg("compound").alias("average_compound")).collect()}
+    got_tag = {r._Tags: r.average_compound for r in forum.answer_sentiment_by_tag(spark, odd).collect()}
+    assert set(by_tag) == set(got_tag) and all(_close(got_tag[t], v) for t, v in by_tag.items())

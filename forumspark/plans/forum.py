@@ -310,20 +310,44 @@ def answer_sentiment_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.groupBy("_Tags").agg(*_means_from_sums())
 
 
+def _comment_sums_per_post(f: Forum) -> DataFrame:
+    """Comment score sums per commented post: ``_PostId``, ``_sum_*`` and ``_rows``."""
+    return (f.comments.select("_Id", "_PostId").join(f.comment_scores(), "_Id")
+            .groupBy("_PostId").agg(*_score_sums()))
+
+
+def _resum(df: DataFrame, key) -> DataFrame:
+    cols = [c for c in df.columns if c.startswith("_sum_")] + ["_rows"]
+    return df.groupBy(key).agg(*[F.sum(c).alias(c) for c in cols])
+
+
 def question_comment_sentiment_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean sentiment of comments on questions, per top tag of the question."""
+    """Mean sentiment of comments on questions, per top tag of the question.
+
+    Comment scores are summed per post before the join with the question's
+    tag rows, so a post with many comments arrives there as one row.
+    """
     f = Forum(spark, data_dir)
-    tagged = threads.questions_with_tags(f.current, f.top_tags(), with_body=False)
-    rows = threads.comments_on(f.comments, tagged).join(f.comment_scores(), "_Id")
-    return _tag_means(rows)
+    q = (threads.questions_with_tags(f.current, f.top_tags(), with_body=False)
+         .select(F.col("_Id").alias("_QId"), "_Tags"))
+    rows = _comment_sums_per_post(f).join(q, F.col("_PostId") == F.col("_QId"))
+    return rows.groupBy("_Tags").agg(*_means_from_sums())
 
 
 def answer_comment_sentiment_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean sentiment of comments on answers, per top tag of the answer's question."""
+    """Mean sentiment of comments on answers, per top tag of the answer's question.
+
+    Sums per answer are rolled up to the answer's question through a join on
+    the answer's own id, then meet the question's tag rows once per question.
+    """
     f = Forum(spark, data_dir)
-    tagged = threads.answers_for_tags(f.current, f.top_tags(), ["_Id"])
-    rows = threads.comments_on(f.comments, tagged).join(f.comment_scores(), "_Id")
-    return _tag_means(rows)
+    cur = f.current
+    answers = cur.where(F.col("_PostTypeId") == 2).select(F.col("_Id").alias("_AId"), "_ParentId")
+    per_question = _resum(_comment_sums_per_post(f).join(answers, F.col("_PostId") == F.col("_AId")), "_ParentId")
+    q = (threads.questions_with_tags(cur, f.top_tags(), with_body=False)
+         .select(F.col("_Id").alias("_QId"), "_Tags"))
+    rows = per_question.join(q, F.col("_ParentId") == F.col("_QId"))
+    return rows.groupBy("_Tags").agg(*_means_from_sums())
 
 
 def tag_polarity_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

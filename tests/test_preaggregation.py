@@ -87,3 +87,18 @@ def test_answer_sums_match_row_level_join(spark, odd):
     by_tag = {r._Tags: r.average_compound for r in rows.groupBy("_Tags").agg(F.avg("compound").alias("average_compound")).collect()}
     got_tag = {r._Tags: r.average_compound for r in forum.answer_sentiment_by_tag(spark, odd).collect()}
     assert set(by_tag) == set(got_tag) and all(_close(got_tag[t], v) for t, v in by_tag.items())
+
+
+def test_comment_tag_sums_match_row_level_join(spark, odd):
+    from forumspark.operators import threads
+    f = Forum(spark, odd)
+    scores = f.comment_scores()
+    q_rows = threads.comments_on(f.comments, threads.questions_with_tags(f.current, f.top_tags(), with_body=False))
+    a_rows = threads.comments_on(f.comments, threads.answers_for_tags(f.current, f.top_tags(), ["_Id"]))
+    for rows, fn in [(q_rows, forum.question_comment_sentiment_by_tag), (a_rows, forum.answer_comment_sentiment_by_tag)]:
+        want = {r._Tags: r for r in rows.join(scores, "_Id").groupBy("_Tags").agg(
+            F.avg("compound").alias("average_compound"), F.avg("neutral").alias("average_neutral")).collect()}
+        got = {r._Tags: r for r in fn(spark, odd).collect()}
+        assert set(got) == set(want)
+        for k, w in want.items():
+            assert _close(got[k].average_compound, w.average_compound) and _close(got[k].average_neutral, w.average_neutral)

@@ -176,7 +176,9 @@ def tag_answer_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def unanswered_questions_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per tag: open questions (no ``_ClosedDate``) that no current answer replies to."""
     cur = Forum(spark, data_dir).current
-    answered = cur.where(F.col("_PostTypeId") == 2).select(F.col("_ParentId").alias("_P"))
+    # Distinct parents first: a question with many answers becomes one row
+    # before the anti-join, whose right side adaptive skew handling cannot split.
+    answered = cur.where(F.col("_PostTypeId") == 2).select(F.col("_ParentId").alias("_P")).distinct()
     open_q = (cur.where((F.col("_PostTypeId") == 1) & F.col("_ClosedDate").isNull())
               .join(answered, F.col("_Id") == F.col("_P"), "left_anti"))
     return (tag_ops.distinct_question_tags(open_q).groupBy("_Tags")

@@ -21,10 +21,13 @@ def expert_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     cur = Forum(spark, data_dir).current
     q = cur.where(F.col("_PostTypeId") == 1).select(F.col("_Id").alias("_QId"),
                                                      F.col("_OwnerUserId").alias("src"))
-    a = cur.where(F.col("_PostTypeId") == 2).select("_ParentId", F.col("_OwnerUserId").alias("dst"))
+    # Answers are counted per (question, answerer) first, so a question that
+    # draws a large share of all answers meets the questions table as few rows.
+    a = (cur.where((F.col("_PostTypeId") == 2) & F.col("_OwnerUserId").isNotNull())
+         .groupBy("_ParentId", F.col("_OwnerUserId").alias("dst")).agg(F.count(F.lit(1)).alias("_n")))
     edges = (a.join(q, F.col("_ParentId") == F.col("_QId"))
-             .where(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
-             .groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("weight")))
+             .where(F.col("src").isNotNull() & (F.col("src") != F.col("dst")))
+             .groupBy("src", "dst").agg(F.sum("_n").cast("double").alias("weight")))
     return pagerank(edges).select(F.col("node").alias("user_id"), "rank")
 
 

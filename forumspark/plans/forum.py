@@ -511,9 +511,15 @@ def answerer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_answerers_per_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 most active answerers of each top tag, with rank."""
     f = Forum(spark, data_dir)
-    rows = threads.answers_for_tags(f.current, f.top_tags(), ["_Id", "_OwnerUserId"])
-    counts = (rows.where(F.col("_OwnerUserId").isNotNull()).groupBy("_Tags", "_OwnerUserId")
-              .agg(F.count(F.lit(1)).alias("total_accepted_answers")))
+    cur = f.current
+    # Answers are counted per (question, answerer) before they meet the
+    # question's tag rows, so a question with many answers is a few rows there.
+    per_q = (cur.where((F.col("_PostTypeId") == 2) & F.col("_OwnerUserId").isNotNull())
+             .groupBy("_ParentId", "_OwnerUserId").agg(F.count(F.lit(1)).alias("_n")))
+    q = (threads.questions_with_tags(cur, f.top_tags(), with_body=False)
+         .select(F.col("_Id").alias("_QId"), "_Tags"))
+    counts = (per_q.join(q, F.col("_ParentId") == F.col("_QId")).groupBy("_Tags", "_OwnerUserId")
+              .agg(F.sum("_n").alias("total_accepted_answers")))
     return top_per_group(counts, "_Tags", "total_accepted_answers", "_OwnerUserId", EXPERTS_PER_TAG)
 
 

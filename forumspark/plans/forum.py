@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from forumspark.functions.html import strip_html as strip_html_expr
 from forumspark.operators import tags as tag_ops
 from forumspark.operators import threads
-from forumspark.operators.experts import (answerer_summary as summarise_answerers, four_means,
-                                          top_per_group, top_users, vote_ratio as ratio)
+from forumspark.operators.experts import four_means, top_per_group, top_users, vote_ratio as ratio
 from forumspark.operators.sentiment import SCORE_COLUMNS, polarity_flags
 from forumspark.operators.versions import COMMENT_COLUMNS, POST_COLUMNS
 from forumspark.plans.common import TOP_TAGS, Forum

@@ -27,3 +27,9 @@ def test_tag_count_reads_only_needed_columns(spark, sf001):
     plan = forum.tag_counts(spark, sf001)._jdf.queryExecution().sparkPlan().toString()
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "_Body" not in scan and "_Tags" in scan
+
+
+def test_type_filter_reaches_the_scoring_scan(spark, sf001):
+    plan = forum.question_sentiment_by_tag(spark, sf001)._jdf.queryExecution().sparkPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "_Body" in line]
+    assert scans and all("EqualTo(_PostTypeId,1)" in s for s in scans)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumspark.session import checkpoint_root
+from forumspark.sources.tables import stored
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
@@ -19,7 +20,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
 
     rank(v) = (1 - d)/N + d * (sum over u->v of rank(u) w(u,v)/out(u)
     + sum over nodes without out-edges of rank(u)/N); ranks sum to 1.
-    Iterates until the L1 change falls below ``tol``.  Returns (node, rank).
+    Iterates until the L1 change falls below ``tol`` and raises RuntimeError when
+    that takes more than ``max_iter`` iterations.  Returns (node, rank).
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
@@ -50,31 +52,40 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
         dangling = dangling or 0.0
         rank = new.select("node", "_dangling", "rank")
         if delta < tol:
-            break
-    return rank.select("node", "rank")
+            return rank.select("node", "rank")
+    raise RuntimeError(f"ranks still change by {delta:.3g} after {max_iter} iterations")
+
+
+def _lowest(edges: DataFrame) -> DataFrame:
+    """The smallest neighbour of every node, as a stored table (node, low)."""
+    return stored(edges.groupBy(F.col("u").alias("node")).agg(F.min("v").alias("low")), "graph-lowest")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 1000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its component.
 
-    ``nodes`` has a column ``node``; ``edges`` has (a, b), read as undirected.
-    Labels spread along edges, each node taking the smallest label among itself
-    and its neighbours, until no label changes.  Returns (node, component).
+    ``nodes`` has a column ``node``; ``edges`` has (a, b), read as undirected;
+    edges with a null end and loops are ignored.  Each round links the larger
+    neighbours of every node, then the smaller ones, to its smallest neighbour,
+    until every component is a star around its smallest node.  The number of
+    rounds grows with the logarithm of the node count, also on long chains.
+    Returns (node, component).
     """
-    spark = nodes.sparkSession
-    checkpoint_root(spark)
-    both = (edges.select(F.col("a").alias("u"), F.col("b").alias("v"))
-            .union(edges.select(F.col("b").alias("u"), F.col("a").alias("v"))).distinct().checkpoint())
-    labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
-    for _ in range(max_iter):
-        offers = (both.join(labels.select(F.col("node").alias("u"), "label"), "u")
-                  .groupBy("v").agg(F.min("label").alias("_offer")))
-        new = (labels.join(offers, F.col("node") == F.col("v"), "left")
-               .select("node", F.least("label", F.coalesce("_offer", "label")).alias("label"),
-                       F.col("label").alias("_old"))
-               .checkpoint())
-        changed = new.where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = new.select("node", "label")
-        if changed == 0:
+    links = stored(edges.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(),
+                   "graph-links")
+    seen = None
+    while True:
+        mark = tuple(links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
+        if mark == seen:
             break
-    return labels.select("node", F.col("label").alias("component"))
+        seen = mark
+        # Larger neighbours: u > v becomes (u, smallest of v and its neighbours).
+        low = _lowest(links)
+        large = stored(links.join(low, F.col("v") == F.col("node"), "left")
+                       .select("u", F.coalesce("low", "v").alias("v")).distinct(), "graph-links")
+        # Smaller neighbours: all of them and u itself go to the smallest one.
+        low = _lowest(large)
+        small = large.join(low, F.col("u") == F.col("node")).where("v != low").select(F.col("v").alias("u"), F.col("low").alias("v"))
+        links = stored(small.union(low.select("node", "low")).distinct(), "graph-links")
+    return (nodes.select("node").distinct().join(links, F.col("node") == F.col("u"), "left")
+            .select("node", F.coalesce("v", "node").alias("component")))

@@ -6,6 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forumspark.session import checkpoint_root, work_path
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet table ``name`` under ``data_dir`` (``<data_dir>/<name>.parquet``)."""
@@ -37,3 +39,17 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
         w = w.partitionBy(*partition_by)
     w.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet under the shared folder and read it back.
+
+    Later steps then start from a finished table: a lost executor costs a
+    re-read, nothing upstream is computed twice, and Spark deals the rows anew
+    for a join, so that it can split a hot key.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    path = work_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -15,28 +15,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.column import Column
 
+from forumspark.operators.broadcast import broadcast_if_small
 from forumspark.sources.tables import read_table, stored
 
 WINDOW = 13
 SHINGLE = 3
 # Windows sent to every task at once, about 0.4 KB each; more are joined block by block.
 BLOCK_WINDOWS = 100_000
+# Document ids sent whole to every task at most (8 bytes each).
+MAX_IDS = 4_000_000
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 def _words(text: str) -> Column:
-    """Runs of ASCII letters, digits and all other non-ASCII characters, with A-Z in lower case."""
-    plain = F.array_remove(F.split(F.coalesce(text, F.lit("")), SEPARATORS), "")
-    return F.transform(plain, lambda w: F.when(F.octet_length(w) == F.length(w), F.lower(w))
-                       .otherwise(F.translate(w, CAPITALS, CAPITALS.lower())))
+    """Runs of ASCII letters, digits and all non-ASCII characters, with A-Z in lower case."""
+    lower = F.translate(F.coalesce(text, F.lit("")), CAPITALS, CAPITALS.lower())
+    return F.array_remove(F.split(lower, SEPARATORS), "")
 
 
 def _shingles(words: Column, width: int) -> Column:
-    """A hash of every run of ``width`` words, in order."""
-    def runs(w: Column) -> Column:
-        return F.transform(F.sequence(F.lit(1), F.size(w) - (width - 1)), lambda i: F.xxhash64(F.slice(w, i, width)))
-    return F.when(F.size(words) >= width, F.transform(F.array(words), runs)[0]).otherwise(F.array().cast("array<long>"))
+    """A hash of every run of ``width`` words (three at most), in order."""
+    def runs(h: Column) -> Column:
+        return F.transform(h, lambda x, i: F.xxhash64(x, *[F.get(h, i + k) for k in range(1, width)]))
+    hashes = F.transform(F.array(F.transform(words, lambda w: F.xxhash64(w))), runs)[0]
+    return F.slice(hashes, 1, F.greatest(F.size(words) - (width - 1), F.lit(0)))
 
 
 def benchmark_windows(items: DataFrame) -> DataFrame:
@@ -54,18 +57,22 @@ def benchmark_windows(items: DataFrame) -> DataFrame:
             .withColumn("width", F.least(F.size("window"), F.lit(SHINGLE))))
 
 
-def _prefixes(docs: DataFrame, windows: DataFrame, widths: list[int]) -> DataFrame:
-    """Every window with its rarest shingle over all documents and that shingle's place in it."""
-    each = stored(reduce(DataFrame.union, [
-        windows.where(F.col("width") == w).select("window", F.posexplode(_shingles(F.col("window"), w)).alias("offset", "shingle"))
-        for w in widths]), "benchmark-shingles")
-    known = F.broadcast(each.select("shingle").distinct())
-    seen = reduce(DataFrame.union, [docs.select(F.explode(_shingles(F.col("words"), w)).alias("shingle")) for w in widths])
-    rarity = seen.join(known, "shingle").groupBy("shingle").count()
-    ranked = each.join(F.broadcast(rarity), "shingle", "left")
-    first = F.min(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "offset", "shingle")).alias("prefix")
-    return (ranked.groupBy("window").agg(first).where("prefix.count > 0")
-            .select("window", "prefix.offset", "prefix.shingle"))
+def _exploded(texts: DataFrame, widths: list[int], *keep: str) -> DataFrame:
+    """One row per shingle of each width: its place ``at`` and hash, beside the columns ``keep``."""
+    return reduce(DataFrame.union, [
+        texts.select(*keep, F.lit(w).alias("width"), F.posexplode(_shingles(F.col("words"), w)).alias("at", "shingle")) for w in widths])
+
+
+def _prefixes(windows: DataFrame, rarity: DataFrame, widths: list[int]) -> DataFrame:
+    """Every window with its rarest shingle over all documents and that shingle's place in it.
+
+    Windows with a shingle that no document has are left out.
+    """
+    each = _exploded(windows.select(F.col("window").alias("words"), "window", "items"), widths, "window", "items")
+    each = each.where(F.col("width") == F.least(F.size("window"), F.lit(SHINGLE))).join(F.broadcast(rarity), ["width", "shingle"], "left")
+    first = F.min(F.struct(F.coalesce("count", F.lit(0)).alias("count"), F.col("at").alias("offset"), "shingle", "width")).alias("p")
+    return (each.groupBy("window").agg(first, F.first("items").alias("items")).where("p.count > 0")
+            .select("window", "items", "p.offset", "p.shingle", "p.width"))
 
 
 def contaminated_words(docs: DataFrame, benchmark: DataFrame, block_windows: int = BLOCK_WINDOWS) -> DataFrame:
@@ -83,14 +90,18 @@ def contaminated_words(docs: DataFrame, benchmark: DataFrame, block_windows: int
     found = []
     for block in range(blocks):
         part = windows.where(F.pmod(F.xxhash64("window"), F.lit(blocks)) == block)
-        prefix = F.broadcast(stored(_prefixes(texts, part, widths).join(part, "window"), "benchmark-prefixes"))
-        for width in widths:
-            places = texts.select("doc_id", "words", F.posexplode(_shingles(F.col("words"), width)).alias("at", "shingle"))
-            start = F.col("at") - F.col("offset")
-            fits = (start >= 0) & (start + F.size("window") <= F.size("words"))
-            equal = F.slice("words", F.greatest(start, F.lit(0)) + 1, F.size("window")) == F.col("window")
-            found.append(places.join(prefix.where(F.col("width") == width).drop("width"), "shingle").where(fits & equal)
-                         .select("doc_id", F.struct(start.alias("start"), (start + F.size("window")).alias("end")).alias("span"), "items"))
+        known = _exploded(part.withColumnRenamed("window", "words"), widths).select("width", "shingle").distinct()
+        seen = stored(_exploded(texts, widths, "doc_id").join(F.broadcast(known), ["width", "shingle"])
+                      .groupBy("doc_id", "width", "shingle").count(), "benchmark-shingles")
+        rarity = seen.groupBy("width", "shingle").agg(F.sum("count").alias("count"))
+        prefix = F.broadcast(stored(_prefixes(part, rarity, widths), "benchmark-prefixes"))
+        likely = stored(seen.join(prefix, ["width", "shingle"], "left_semi").select(F.col("doc_id").alias("of")).distinct(), "likely-documents")
+        likely = texts.join(broadcast_if_small(likely, MAX_IDS), F.col("doc_id").eqNullSafe(F.col("of")), "left_semi")
+        start = F.col("at") - F.col("offset")
+        fits = (start >= 0) & (start + F.size("window") <= F.size("words"))
+        equal = F.slice("words", F.greatest(start, F.lit(0)) + 1, F.size("window")) == F.col("window")
+        found.append(_exploded(likely, widths, "doc_id", "words").join(prefix, ["width", "shingle"]).where(fits & equal)
+                     .select("doc_id", F.struct(start.alias("start"), (start + F.size("window")).alias("end")).alias("span"), "items"))
     if not found:
         return docs.sparkSession.createDataFrame([], "doc_id long, spans array<struct<start:int,end:int>>, items array<string>")
     return (reduce(DataFrame.union, found).groupBy("doc_id")

@@ -109,10 +109,15 @@ def encode_documents(docs: DataFrame, model_file: str | None = None, end_id: boo
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, token_ids array<int>, decoded string")
 
 
+def with_digests(encoded: DataFrame) -> DataFrame:
+    """Add ``n_tokens`` and SHA-256 digests of the ids, as decimal text, and of the decoded text."""
+    return encoded.withColumns({
+        "n_tokens": F.size("token_ids").cast("long"),
+        "ids_sha256": F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256),
+        "decoded_sha256": F.sha2("decoded", 256)})
+
+
 def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count and digests of ids and decoded text for every document."""
-    done = encode_documents(read_table(spark, data_dir, "documents"))
-    return done.select(
-        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+    encoded = encode_documents(read_table(spark, data_dir, "documents"))
+    return with_digests(encoded).select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")

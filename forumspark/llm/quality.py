@@ -20,15 +20,15 @@ SPACE = r"[\x20\x09-\x0D]+"
 PHRASE = 8
 # Frequent short words per language.
 COMMON_WORDS = {
-    "en": ["the", "of", "and", "to", "in", "a", "is", "that", "for", "it", "as", "was", "with", "be", "by", "on", "not", "he", "this", "are", "or", "at", "from", "an"],
-    "fr": ["de", "la", "le", "et", "les", "des", "en", "un", "du", "une", "que", "est", "pour", "qui", "dans", "a", "par", "plus", "pas", "au", "sur", "ne", "se", "ou"],
-    "de": ["der", "die", "und", "in", "den", "von", "zu", "das", "mit", "sich", "des", "auf", "ist", "im", "dem", "nicht", "ein", "eine", "als", "auch", "es", "an", "er", "so"],
-    "es": ["de", "la", "que", "el", "en", "y", "a", "los", "se", "del", "las", "un", "por", "con", "no", "una", "su", "para", "es", "al", "lo", "como", "o", "sus"],
+    "en": ["the", "of", "and", "to", "in", "a", "is", "that", "for", "it", "as", "was", "with", "be"],
+    "fr": ["de", "la", "le", "et", "les", "des", "en", "un", "du", "une", "que", "est", "pour", "qui"],
+    "de": ["der", "die", "und", "in", "den", "von", "zu", "das", "mit", "sich", "des", "auf", "ist", "im"],
+    "es": ["de", "la", "que", "el", "en", "y", "a", "los", "se", "del", "las", "un", "por", "con"],
 }
 OTHER = "other"
 # Documents with fewer characters or words are too short for a histogram to tell anything.
 LEAST_CHARS, LEAST_WORDS = 300, 150
-FARTHEST_CHARS, FARTHEST_WORDS = 0.30, 0.32
+FARTHEST_CHARS, FARTHEST_WORDS = 0.30, 0.29
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -54,10 +54,11 @@ def _covered(phrases: Column) -> Column:
 
 
 def _phrases(words: Column) -> Column:
-    """A 64-bit hash of the phrase that begins at each word."""
-    def grams(h: Column) -> Column:
-        return F.transform(F.sequence(F.lit(1), F.size(h) - PHRASE + 1), lambda i: F.xxhash64(F.slice(h, i, PHRASE)))
-    return F.when(F.size(words) >= PHRASE, _let(F.transform(words, lambda w: F.xxhash64(w)), grams)).otherwise(F.array().cast("array<long>"))
+    """A 64-bit hash of the eight words that begin at each word, from hashes of two and four."""
+    def joined(gap: int) -> Callable[[Column], Column]:
+        return lambda h: F.transform(h, lambda x, i: F.xxhash64(x, F.get(h, i + gap)))
+    eight = _let(_let(_let(F.transform(words, lambda w: F.xxhash64(w)), joined(1)), joined(2)), joined(4))
+    return F.slice(eight, 1, F.greatest(F.size(words) - (PHRASE - 1), F.lit(0)))
 
 
 def document_features(docs: DataFrame) -> DataFrame:
@@ -70,24 +71,25 @@ def document_features(docs: DataFrame) -> DataFrame:
     language = F.when(F.col("lang").isin(*COMMON_WORDS), F.col("lang")).otherwise(OTHER)
     every = sorted({w for words in COMMON_WORDS.values() for w in words})
     lists = F.create_map(*[x for k, v in COMMON_WORDS.items() for x in (F.lit(k), F.array(*map(F.lit, v)))])
-    # Each step leaves out one class, so that later ones read a short rest.
-    rest = docs.select("doc_id", language.alias("language"), text.alias("text"))
-    rest = rest.withColumn("words", F.array_remove(F.split("text", SPACE), ""))
-    rest = rest.withColumn("r0", F.length("text"))
-    source = "text"
-    for i, kind in enumerate(["[a-z]+", SPACE, "[A-Z]+", "[0-9]+", r"[#*$%&|<>]+", r"[\x21-\x7E]+"], 1):
-        rest = rest.withColumn(f"t{i}", F.regexp_replace(source, kind, "")).withColumn(f"r{i}", F.length(f"t{i}"))
-        source = f"t{i}"
+    rest = docs.select("doc_id", language.alias("language"), text.alias("t0")).withColumn("words", F.array_remove(F.split("t0", SPACE), ""))
+    # Each step takes one class away, so that later ones read a short rest.
+    kinds = [r"[a-z\x20\x09-\x0D]+", "[A-Z]+", "[0-9]+", r"[#*$%&|<>]+", r"[\x21-\x7E]+"]
+    for i, kind in enumerate(kinds):
+        rest = rest.withColumn(f"t{i + 1}", F.regexp_replace(f"t{i}", kind, ""))
+    rest = rest.select("doc_id", "language", "words", F.col("t0").alias("text"), F.length(F.array_join("words", "")).alias("word_chars"),
+                       *[F.length(f"t{i}").alias(f"r{i}") for i in range(len(kinds) + 1)])
+    taken = [F.col(f"r{i}") - F.col(f"r{i + 1}") for i in range(len(kinds))]
+    spaces = F.col("r0") - F.col("word_chars")
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    common = F.filter(F.transform("words", lambda w: F.lower(w)), lambda w: w.isin(every))
+    common = F.filter("words", lambda w: w.isin(every))
     counts = _let(common, lambda c: F.transform(lists[F.col("language")], lambda w: F.size(F.filter(c, lambda x: x == w)).cast("long")))
     long = lambda c: c.cast("long")
     return rest.select(
-        "doc_id", "language", long(F.size("words")).alias("n_words"), long(F.col("r0") - F.col("r1") + F.col("r2")).alias("word_chars"),
-        long(F.col("r4") - F.col("r5")).alias("n_symbols"),
+        "doc_id", "language", long(F.size("words")).alias("n_words"), long(F.col("word_chars")).alias("word_chars"),
+        long(taken[3]).alias("n_symbols"),
         long(_let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x)))).alias("n_dup_lines"),
         _let(_phrases(F.col("words")), _covered).alias("n_repeat_words"),
-        F.array(*[long(F.col(f"r{i}") - F.col(f"r{i + 1}")) for i in range(6)], long(F.col("r6"))).alias("char_classes"),
+        F.array(*map(long, [spaces, taken[0] - spaces, *taken[1:], F.col("r5")])).alias("char_classes"),
         F.when(F.col("language") != OTHER, counts).otherwise(F.array().cast("array<long>")).alias("common_words"))
 
 

@@ -1,16 +1,15 @@
 """Removing passages that repeat across documents, word by word.
 
 A window is 20 consecutive words.  Every window contains an anchor phrase that
-its own words choose, so a window can recur only where its anchor does; that
-confirms recurring passages without moving every window.  Documents are dealt
-into small buckets.  For each bucket an Aho-Corasick automaton is compiled from
-the recurring windows known there, one example each, and all documents of the
-bucket stream through it, which finds every occurrence.
+its own words choose, so a window can recur only where its anchor does.  Anchors
+are counted first, and only windows with a recurring one are compared exactly,
+by hash.  The words of a window seen earlier are taken out.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +19,11 @@ from pyspark.sql import functions as F
 from forumspark.sources.tables import read_table, stored
 
 WINDOW = 20
-ANCHOR = 8
-# Documents per automaton, on average.
-BUCKET_DOCS = 400
-# Bits of the map of recurring anchors that goes to every task: 8 MB at any input size.
+ANCHOR = 10
+# Bits of a map of recurring hashes that goes to every task: 8 MB at any input size.
 MAP_BITS = 1 << 26
+# Stands in for a null doc_id, which comes before all others.
+NO_ID = -(1 << 63)
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
@@ -65,85 +64,77 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, each in _hashed(batch):
             grams, at = _anchors(each)
             found.append(grams[np.unique(at)])
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64))], ["anchor"])
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64))], ["hash"])
 
 
-def _recurring_map(docs: DataFrame, bits: int) -> np.ndarray:
-    """A bit map with the anchors that stand in more than one place.
+def _hash_map(recurring: DataFrame, bits: int) -> np.ndarray:
+    """A bit map of the hashes in column ``hash``.
 
-    Its size is fixed.  A fuller map lets more windows through to the exact
+    Its size is fixed.  A fuller map lets more rows through to the exact
     comparison that follows, and never fewer.
     """
-    recurring = docs.mapInArrow(_anchor_rows, "anchor long").groupBy("anchor").count().where("count > 1")
-    spot = F.pmod("anchor", F.lit(bits))
+    spot = F.pmod("hash", F.lit(bits))
     words = (recurring.groupBy((spot / 64).cast("int").alias("word"))
-             .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(anchor, {bits}) % 64 as int))")).alias("bits")))
+             .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(hash, {bits}) % 64 as int))")).alias("bits")))
     out = np.zeros(bits // 64, np.int64)
     for batch in words.toArrow().to_batches():  # at most bits / 64 rows
         out[batch.column(0).to_numpy()] = batch.column(1).to_numpy()
     return out
 
 
-def _window_rows(bitmap, bits: int):
+def _in_map(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    spot = hashes.view(np.int64) % (64 * len(known))
+    return ((known[spot >> 6] >> (spot & 63)) & 1).astype(bool)
+
+
+def _window_rows(anchors):
+    """Windows with a recurring anchor: (hash, doc_id, start); the hash is null for a repeat in its own document."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = bitmap.value
         for batch in batches:
-            hashes, docs, starts = [np.empty(0, np.uint64)], [], [np.empty(0, np.int64)]
+            hashes, docs, starts, again = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0, bool)]
             for doc, each in _hashed(batch):
                 grams, at = _anchors(each)
-                spot = (grams.view(np.int64) % bits)[at]
-                start = np.flatnonzero((known[spot >> 6] >> (spot & 63)) & 1)
-                hashes.append(_grams(each, WINDOW)[start])
+                start = np.flatnonzero(_in_map(anchors.value, grams)[at])
+                found = _grams(each, WINDOW)[start]
+                repeat = np.ones(len(found), bool)
+                repeat[np.unique(found, return_index=True)[1]] = False
+                hashes.append(found)
+                docs.append(np.full(len(found), NO_ID if doc is None else doc))
                 starts.append(start)
-                docs += [doc] * len(start)
+                again.append(repeat)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(hashes).view(np.int64)), pa.array(docs, pa.int64()),
+                [pa.array(np.concatenate(hashes).view(np.int64), mask=np.concatenate(again)), pa.array(np.concatenate(docs)),
                  pa.array(np.concatenate(starts).astype(np.int32))], ["hash", "doc_id", "start"])
     return run
 
 
-def _window_hash(words: list[bytes]) -> int | None:
-    from xxhash import xxh3_64_intdigest
-    if len(words) < WINDOW:
-        return None
-    return int(_grams(np.fromiter(map(xxh3_64_intdigest, words), np.uint64, WINDOW), WINDOW).view(np.int64)[0])
-
-
-def _strip(texts: pa.Table, known: pa.Table) -> pa.Table:
-    """Compile one bucket's automaton and stream the bucket's documents through it."""
-    import ahocorasick
-    number: dict[bytes, int] = {}
-    docs = []
-    for batch in texts.to_batches():
-        for doc, words in _words(batch.select(["doc_id", "text"])):
-            docs.append((doc, words, tuple([number.setdefault(w, len(number)) for w in words])))
-    rows: dict[int | None, list[tuple[list[bytes], tuple[int, ...]]]] = {}
-    for doc, words, ids in docs:
-        rows.setdefault(doc, []).append((words, ids))
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
-    for doc, start, want, first_doc, first_start in zip(*(known.column(c).to_pylist() for c in ("doc_id", "start", "hash", "first_doc", "first_start"))):
-        same = rows.get(doc, [])
-        for words, ids in same:
-            # Only a repeated doc_id leaves open which row holds the window.
-            if len(same) == 1 or _window_hash(words[start:start + WINDOW]) == want:
-                automaton.add_word(ids[start:start + WINDOW], (first_doc, first_start))
-    if len(automaton):
-        automaton.make_automaton()
-    out = []
-    for doc, words, ids in docs:
-        keep = np.ones(len(words), bool)
-        if len(automaton) and len(ids) >= WINDOW:
-            for end, first in automaton.iter(ids):
-                if first != (doc, end - WINDOW + 1):
-                    keep[end - WINDOW + 1:end + 1] = False
-        kept = b" ".join([w for w, k in zip(words, keep) if k]) if not keep.all() else b" ".join(words)
-        out.append((doc, len(words), len(words) - int(keep.sum()), kept.decode()))
-    columns = list(zip(*out)) or [(), (), (), ()]
-    return pa.table([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.int64()),
-                     pa.array(columns[3], pa.string())], ["doc_id", "n_words", "n_removed", "kept_text"])
-
-
-def remove_repeated_passages(docs: DataFrame, bucket_docs: int = BUCKET_DOCS, map_bits: int = MAP_BITS) -> DataFrame:
+def _likely(windows):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_in_map(windows.value, batch.column(0).to_numpy())))
+    return run
+
+
+def _strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Take the words of the windows that begin at ``starts`` out of each text."""
+    for batch in batches:
+        counts, gone, texts = [], [], []
+        for (_, words), starts in zip(_words(batch), batch.column(2)):
+            edge = np.zeros(len(words) + 1, np.int64)
+            if starts.is_valid:
+                begin = starts.values.to_numpy()
+                begin = begin[begin <= len(words) - WINDOW]
+                np.add.at(edge, begin, 1)
+                np.add.at(edge, begin + WINDOW, -1)
+            keep = edge.cumsum()[:-1] == 0
+            counts.append(len(words))
+            gone.append(len(words) - int(keep.sum()))
+            texts.append(b" ".join(compress(words, keep.tolist())).decode())
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int64()), pa.array(gone, pa.int64()), pa.array(texts, pa.string())],
+                                         ["doc_id", "n_words", "n_removed", "kept_text"])
+
+
+def remove_repeated_passages(docs: DataFrame, map_bits: int = MAP_BITS) -> DataFrame:
     """Documents without the words of windows seen earlier: (doc_id, n_words, n_removed, kept_text).
 
     Words are split at ASCII white space and compared unchanged.  A window was
@@ -151,24 +142,23 @@ def remove_repeated_passages(docs: DataFrame, bucket_docs: int = BUCKET_DOCS, ma
     doc_id or further ahead in the same one, judged on the texts as given.
     ``kept_text`` joins the remaining words by one space.  A null text has no
     words, and fewer than 20 words hold no window.  A null doc_id comes before
-    all others; rows that repeat a doc_id count as one document, so neither
-    loses a window to its counterpart at the same place.  Further columns are
-    not read.
+    all others.  Rows that repeat a doc_id count as one document: they keep what
+    they share and lose the words at the same places.  Further columns are not
+    read.
     """
     docs = docs.select("doc_id", "text")
     sc = docs.sparkSession.sparkContext
-    buckets = max(1, docs.count() // bucket_docs)
-    bitmap = sc.broadcast(_recurring_map(docs, map_bits))
-    windows = stored(docs.mapInArrow(_window_rows(bitmap, map_bits), "hash long, doc_id long, start int"), "passage-windows")
-    place = F.struct("doc_id", "start")
-    first = stored(windows.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    recurring = docs.mapInArrow(_anchor_rows, "hash long").groupBy("hash").count().where("count > 1")
+    anchors = sc.broadcast(_hash_map(recurring, map_bits))
+    windows = stored(docs.mapInArrow(_window_rows(anchors), "hash long, doc_id long, start int"), "passage-windows")
+    first = stored(windows.where("hash is not null").groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
                    .where("first != last").select("hash", "first"), "first-windows")
-    bucket = F.pmod(F.xxhash64("doc_id"), F.lit(buckets)).cast("int")
-    later = windows.join(first, "hash").where(~place.eqNullSafe(F.col("first")))
-    known = (later.groupBy(bucket.alias("bucket"), "hash").agg(F.min(place).alias("at"), F.min("first").alias("first"))
-             .select("bucket", "hash", "at.doc_id", "at.start", F.col("first.doc_id").alias("first_doc"), F.col("first.start").alias("first_start")))
-    return (docs.withColumn("bucket", bucket).groupBy("bucket").cogroup(known.groupBy("bucket"))
-            .applyInArrow(_strip, "doc_id long, n_words long, n_removed long, kept_text string"))
+    likely = windows.where("hash is not null").mapInArrow(_likely(sc.broadcast(_hash_map(first, map_bits))), windows.schema)
+    later = likely.join(first, "hash").where("doc_id != first").select("doc_id", "start")
+    gone = stored(later.union(windows.where("hash is null").select("doc_id", "start"))
+                  .groupBy(F.col("doc_id").alias("of")).agg(F.collect_set("start").alias("starts")), "repeated-starts")
+    return (docs.join(gone, F.coalesce("doc_id", F.lit(NO_ID)) == F.col("of"), "left").select("doc_id", "text", "starts")
+            .mapInArrow(_strip, "doc_id long, n_words long, n_removed long, kept_text string"))
 
 
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,6 +28,8 @@ LEAST_CHARS = 20
 PLACES = 6
 # Line keys sent whole to every task at most (8 bytes each).
 MAX_KEYS = 4_000_000
+# Bytes of line numbers sent whole to every task at most.
+MAX_BYTES = 32 << 20
 
 
 def within(a: str, b: str, edits: int) -> bool:
@@ -171,8 +173,11 @@ def frequent_lines(docs: DataFrame, edits: int = EDITS, least: int = LEAST_CHARS
                   .select("line", "n", "first", F.coalesce("component", "line").alias("class")), "line-counts")
     frequent = each.groupBy("class").agg(F.sum("n").alias("n"), F.min("first").alias("first")).where(F.col("n") > places)
     frequent = stored(each.select("line", "class").join(frequent, "class").select("line", "first"), "frequent-lines")
-    return stored(found.join(frequent, "line").where(~place.eqNullSafe(F.col("first")))
-                  .groupBy(F.col("doc_id").alias("of")).agg(F.sort_array(F.collect_set("number")).alias("removed")), "removed-lines")
+    removed = stored(found.join(frequent, "line").where(~place.eqNullSafe(F.col("first")))
+                     .groupBy(F.col("doc_id").alias("of")).agg(F.sort_array(F.collect_set("number")).alias("removed")), "removed-lines")
+    rows, numbers = removed.agg(F.count("*"), F.coalesce(F.sum(F.size("removed")), F.lit(0))).first()
+    # Small enough, the numbers go to the texts; else the texts are shuffled to them.
+    return F.broadcast(removed) if 48 * rows + 4 * numbers <= MAX_BYTES else removed
 
 
 def text_without(text: str, removed: str) -> Column:

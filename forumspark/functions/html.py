@@ -10,6 +10,8 @@ the empty string.
 
 from __future__ import annotations
 
+from html.entities import html5
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,24 +19,10 @@ _MARKUP = (r"(?is)<script\b.*?</script\s*>|<style\b.*?</style\s*>|<!--.*?-->"
            r"|<[a-z/!?][^>]*>")
 
 # A character reference, a run of text without '&', or a lone '&'.
-_PIECES = r"&(?:#[0-9]{1,8}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z][A-Za-z0-9]{0,31});|[^&]+|&"
-
-# Named character references decoded by name: the markup-significant ones,
-# the no-break space and common typographic and Latin-1 symbols.
-NAMED_ENTITIES = {
-    "amp": "&", "lt": "<", "gt": ">", "quot": '"', "apos": "'", "nbsp": "\u00a0",
-    "copy": "©", "reg": "®", "trade": "™", "middot": "·",
-    "hellip": "…", "mdash": "—", "ndash": "–", "lsquo": "‘",
-    "rsquo": "’", "ldquo": "“", "rdquo": "”", "laquo": "«",
-    "raquo": "»", "bull": "•", "deg": "°", "times": "×",
-    "divide": "÷", "euro": "€", "pound": "£", "yen": "¥",
-    "cent": "¢", "sect": "§", "para": "¶", "plusmn": "±",
-    "micro": "µ", "iexcl": "¡", "iquest": "¿", "shy": "\u00ad",
-    "larr": "←", "rarr": "→", "uarr": "↑", "darr": "↓",
-    "hearts": "♥", "eacute": "é", "egrave": "è", "agrave": "à",
-    "aacute": "á", "ccedil": "ç", "ouml": "ö", "uuml": "ü",
-    "auml": "ä", "szlig": "ß", "ntilde": "ñ",
-}
+_PIECES = r"&(?:#[0-9]+|#[xX][0-9a-fA-F]+|[A-Za-z][A-Za-z0-9]{0,31});|[^&]+|&"
+
+# Every named character reference of HTML, short names first: the common ones are found soonest.
+NAMED_ENTITIES = {name[:-1]: html5[name] for name in sorted(html5, key=len) if name.endswith(";")}
 
 
 def _named_map() -> Column:
@@ -55,12 +43,12 @@ def _codepoint_text(cp: Column) -> Column:
 def _decode_piece(p: Column) -> Column:
     name = F.regexp_extract(p, r"^&([^;]*);$", 1)
     is_ref = p.startswith("&") & p.endswith(";") & (F.length(p) > 2)
-    dec = F.regexp_extract(name, r"^#([0-9]+)$", 1)
-    hexa = F.regexp_extract(name, r"^#[xX]([0-9a-fA-F]+)$", 1)
+    dec = F.regexp_extract(name, r"^#0*([0-9]+)$", 1)
+    hexa = F.regexp_extract(name, r"^#[xX]0*([0-9a-fA-F]+)$", 1)
     named = F.element_at(_named_map(), name)
     return (F.when(~is_ref, p)
-            .when(dec != "", _codepoint_text(dec.cast("bigint")))
-            .when(hexa != "", _codepoint_text(F.conv(hexa, 16, 10).cast("bigint")))
+            .when(dec != "", _codepoint_text(F.when(F.length(dec) <= 7, dec).otherwise("0").cast("bigint")))
+            .when(hexa != "", _codepoint_text(F.conv(F.when(F.length(hexa) <= 6, hexa).otherwise("0"), 16, 10).cast("bigint")))
             .otherwise(F.coalesce(named, p)))
 
 

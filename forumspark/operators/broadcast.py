@@ -19,16 +19,3 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
-
-
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Spread rows over all task slots before CPU-heavy per-row work.
-
-    A large table already arrives in many splits and is left alone; a small
-    file read as one split is dealt round-robin to every slot, so text work
-    does not run on a single core.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df

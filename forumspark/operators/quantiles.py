@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forumspark.operators.broadcast import broadcast_if_small
+from forumspark.sources.tables import stored
 
 
 def exact_median(df: DataFrame, group: str, value: str, partitions: int | None = None) -> DataFrame:
@@ -21,8 +22,9 @@ def exact_median(df: DataFrame, group: str, value: str, partitions: int | None =
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = df.select(F.col(group).alias("_g"), F.col(value).cast("double").alias("_x")).where(
         F.col("_x").isNotNull())
-    ordered = (rows.repartitionByRange(n_parts, "_g", "_x").sortWithinPartitions("_g", "_x")
-               .withColumn("_m", F.monotonically_increasing_id()))
+    # Written once: both uses below must see the same numbers.
+    ordered = stored(rows.repartitionByRange(n_parts, "_g", "_x").sortWithinPartitions("_g", "_x")
+                     .withColumn("_m", F.monotonically_increasing_id()), "ordered-values")
     ordered = ordered.withColumn("_p", F.shiftright(F.col("_m"), 33))
     spans = ordered.groupBy("_p", "_g").agg(F.min("_m").alias("_m0"), F.count(F.lit(1)).alias("_c"))
     w = Window.partitionBy("_g").orderBy("_p")

@@ -26,10 +26,13 @@ from pyspark.sql import functions as F
 from forumspark.functions.html import strip_html
 from forumspark.functions.rounding import round_half_even
 from forumspark.functions import vader
-from forumspark.operators.broadcast import broadcast_if_small, spread_for_cpu
+from forumspark.operators.broadcast import broadcast_if_small
 
 SCORE_COLUMNS = ["negative", "neutral", "positive", "compound"]
 
+# Set it to deal a few small files to that many tasks before scoring; unset, rows stay in their splits.
+PARTITIONS_KEY = "forumspark.scoring.partitions"
+
 
 def lexicon_lookup(lexicon: DataFrame) -> DataFrame:
     """The lexicon as (token, valence), one row per token, size-checked for broadcast."""
@@ -153,7 +156,10 @@ def score_text(docs: DataFrame, key: str, text: str, lexicon: DataFrame,
     lex = lexicon_lookup(lexicon)
     body = strip_html(F.col(text)) if html else F.coalesce(F.col(text), F.lit(""))
     carry = [key] + ([version] if version else [])
-    rows = spread_for_cpu(docs.select(*carry, F.col(text)))
+    rows = docs.select(*carry, F.col(text))
+    parts = docs.sparkSession.conf.get(PARTITIONS_KEY, None)
+    if parts:
+        rows = rows.repartition(int(parts))
     rows = rows.select(*carry, body.alias("_text"))
     hits = _hits(rows, key, F.col("_text"), lex, carry)
     if version:

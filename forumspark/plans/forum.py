@@ -18,7 +18,7 @@ from forumspark.operators.sentiment import SCORE_COLUMNS, polarity_flags
 from forumspark.operators.versions import COMMENT_COLUMNS, POST_COLUMNS
 from forumspark.plans.common import TOP_TAGS, Forum
 from forumspark.session import work_path
-from forumspark.sources.tables import write_csv_report, write_parquet
+from forumspark.sources.tables import stored, write_csv_report, write_parquet
 
 EXPERTS_PER_TAG = 50
 TOP_USERS = 100
@@ -282,18 +282,20 @@ def _answer_rows(f: Forum, extra: list[str] | None = None) -> DataFrame:
     return threads.answers_for_tags(cur, f.top_tags(), cols, answers=answers)
 
 
-def _answer_tag_sums(f: Forum, by_owner: bool) -> DataFrame:
+def _answer_tag_sums(f: Forum, by_owner: bool, owners: DataFrame | None = None) -> DataFrame:
     """Answer score sums per (top-tag row of the parent question[, answer owner]).
 
     Answers are summed per parent question (and owner) before they meet the
     question's tag rows, so a question drawing a large share of all answers
     arrives at that join as one row per owner.  A repeated top tag on a
-    question repeats its sums, as each (answer, tag) row counts once.
+    question repeats its sums, as each (answer, tag) row counts once.  With a
+    short list of ``owners``, only their answers are scored.
     """
     cur = f.current
+    rows = None if owners is None else f.posts.join(F.broadcast(owners), "_OwnerUserId", "left_semi")
     keys = ["_ParentId"] + (["_OwnerUserId"] if by_owner else [])
     answers = (cur.where(F.col("_PostTypeId") == 2).select("_Id", "_ParentId", "_OwnerUserId")
-               .join(f.post_scores(F.col("_PostTypeId") == 2), "_Id"))
+               .join(f.post_scores(F.col("_PostTypeId") == 2, rows), "_Id"))
     per_parent = answers.groupBy(*keys).agg(*_score_sums())
     q = (threads.questions_with_tags(cur, f.top_tags(), with_body=False)
          .select(F.col("_Id").alias("_QId"), "_Tags"))
@@ -362,8 +364,10 @@ def capped_question_sentiment_by_tag(spark: SparkSession, data_dir: str) -> Data
     """Question sentiment per top tag over only the first 1200 question-tag rows (a trial run)."""
     f = Forum(spark, data_dir)
     tagged = threads.questions_with_tags(f.current, f.top_tags(), with_body=False)
-    capped = threads.cap_rows(tagged, TRIAL_ROWS, ["_Id", "_Tags"])
-    return _tag_means(capped.join(f.post_scores(F.col("_PostTypeId") == 1), "_Id"))
+    capped = stored(threads.cap_rows(tagged, TRIAL_ROWS, ["_Id", "_Tags"]), "trial-rows")
+    # At most TRIAL_ROWS ids: only their texts are scored.
+    rows = f.posts.join(F.broadcast(capped.select("_Id").distinct()), "_Id", "left_semi")
+    return _tag_means(capped.join(f.post_scores(rows=rows), "_Id"))
 
 
 def _overall(scored: DataFrame) -> DataFrame:
@@ -392,7 +396,7 @@ def sampled_overall_sentiment(spark: SparkSession, data_dir: str, fraction: floa
     keys = latest_versions(f.posts).select("_Id")
     n = keys.count()
     buckets = 1_000_000
-    frac = 1.0 if n <= 30 else min(1.0, max(fraction, 60.0 / n))
+    frac = 1.0 if n <= 30 else min(1.0, max(fraction, 30.0 / n))
 
     def chosen(fr):
         return F.pmod(F.xxhash64(F.col("_Id"), F.lit(seed)), F.lit(buckets)) < F.lit(int(fr * buckets))
@@ -400,7 +404,7 @@ def sampled_overall_sentiment(spark: SparkSession, data_dir: str, fraction: floa
     # The hash sample is sized on the narrow key table; it is widened until it
     # holds at least 30 posts.
     while frac < 1.0 and keys.where(chosen(frac)).count() < 30:
-        frac = min(1.0, frac * 2)
+        frac = min(1.0, frac * 1.25)
     scores = f.post_scores(chosen(frac) if frac < 1.0 else None)
     agg = scores.agg(F.count(F.lit(1)).alias("sample_size"), F.avg("compound").alias("estimate"),
                      F.stddev_samp("compound").alias("_sd"))
@@ -490,8 +494,8 @@ def comment_sentiment_by_post_type(spark: SparkSession, data_dir: str) -> DataFr
 
 # ----------------------------------------------------------------- experts
 
-def _answerer_sums(f: Forum) -> DataFrame:
-    rows = _answer_tag_sums(f, by_owner=True)
+def _answerer_sums(f: Forum, owners: DataFrame | None = None) -> DataFrame:
+    rows = _answer_tag_sums(f, by_owner=True, owners=owners)
     owned = F.col("_OwnerUserId").isNotNull()
     return rows.groupBy("_Tags", "_OwnerUserId").agg(
         F.sum(F.when(owned, F.col("_rows")).otherwise(F.lit(0))).cast("bigint").alias("total_accepted_answers"),
@@ -509,7 +513,10 @@ def answerer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_answerers_per_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 most active answerers of each top tag, with rank."""
-    f = Forum(spark, data_dir)
+    return _top_answerers(Forum(spark, data_dir))
+
+
+def _top_answerers(f: Forum) -> DataFrame:
     cur = f.current
     # Answers are counted per (question, answerer) before they meet the
     # question's tag rows, so a question with many answers is a few rows there.
@@ -523,8 +530,9 @@ def top_answerers_per_tag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _tag_experts(f: Forum) -> DataFrame:
-    summary = _answerer_sums(f).where(F.col("_OwnerUserId").isNotNull())
-    top = top_per_group(summary, "_Tags", "total_accepted_answers", "_OwnerUserId", EXPERTS_PER_TAG)
+    # The ranking needs counts only, so the few experts are found before any text is scored.
+    best = F.broadcast(stored(_top_answerers(f).select("_Tags", "_OwnerUserId"), "tag-answerers"))
+    top = _answerer_sums(f, best.select("_OwnerUserId").distinct()).join(best, ["_Tags", "_OwnerUserId"], "left_semi")
     users = f.users.select("_Id", "_DisplayName", "_UpVotes", "_DownVotes")
     return (top.join(users, F.col("_OwnerUserId") == F.col("_Id"))
             .select("_Tags", "_DisplayName", "_Id", "total_accepted_answers",
@@ -685,3 +693,37 @@ def approx_distinct_commenters_per_tag(spark: SparkSession, data_dir: str) -> Da
                 .groupBy("_PostId").agg(F.hll_sketch_agg("_UserId", 14).alias("_hll")))
     rows = sketches.join(q, F.col("_PostId") == F.col("_QId"))
     return rows.groupBy("_Tags").agg(F.hll_sketch_estimate(F.hll_union_agg("_hll")).alias("commenters"))
+
+
+# ------------------------------------------------------- pace and intensity
+
+def tag_sentiment_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Questions and their mean compound sentiment per top tag and creation month."""
+    f = Forum(spark, data_dir)
+    dates = f.current.select("_Id", F.trunc(F.col("_CreationDate").cast("date"), "month").alias("month"))
+    return (_question_rows(f).select("_Id", "_Tags", "compound").join(dates, "_Id").groupBy("_Tags", "month")
+            .agg(F.count(F.lit(1)).alias("questions"), F.avg("compound").alias("average_compound")))
+
+
+def answer_speed_by_reputation_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median hours to a question's first answer per band (power of ten) of the answerer's reputation."""
+    f = Forum(spark, data_dir)
+    cur = f.current
+    first = (cur.where("_PostTypeId = 2").groupBy("_ParentId")
+             .agg(F.min(F.struct("_CreationDate", "_Id", "_OwnerUserId")).alias("a")))
+    asked = cur.where("_PostTypeId = 1").select(F.col("_Id").alias("_ParentId"), F.col("_CreationDate").alias("asked"))
+    users = f.users.select(F.col("_Id").alias("_OwnerUserId"), "_Reputation")
+    seconds = lambda c: F.unix_micros(F.col(c).cast("timestamp")) / 1e6
+    rows = (first.select("_ParentId", "a._CreationDate", "a._OwnerUserId").join(asked, "_ParentId").join(users, "_OwnerUserId")
+            .select(F.when(F.col("_Reputation") >= 1, F.length(F.col("_Reputation").cast("string")) - 1).otherwise(0).alias("band"),
+                    ((seconds("_CreationDate") - seconds("asked")) / 3600).alias("hours")))
+    return rows.groupBy("band").agg(F.count(F.lit(1)).alias("questions"), F.median("hours").alias("median_hours"))
+
+
+def comment_thread_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Comments and distinct commenters of every post."""
+    f = Forum(spark, data_dir)
+    drawn = f.comments.groupBy("_PostId").agg(F.count(F.lit(1)).alias("comments"), F.countDistinct("_UserId").alias("commenters"))
+    posts = f.posts.select(F.col("_Id").alias("_PostId")).distinct()
+    zero = F.lit(0).cast("bigint")
+    return posts.join(drawn, "_PostId", "left").select("_PostId", F.coalesce("comments", zero).alias("comments"), F.coalesce("commenters", zero).alias("commenters"))

@@ -49,6 +49,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError(f"set {CHECKPOINT_KEY} to a folder that all machines of the cluster share")
     root = tempfile.mkdtemp(prefix="forumspark-")
     sc.setCheckpointDir(root)
     return sc.getCheckpointDir() or root

@@ -17,6 +17,9 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 _NUMERIC_TYPES = {"integer": LongType(), "real": DoubleType(), "numeric": DoubleType()}
 _ATTRIBUTE = re.compile(r"^@attribute\s+('[^']*'|\"[^\"]*\"|\S+)\s+(.+?)\s*$", re.IGNORECASE)
 
+# A data value may begin with "@" too, so only the header's own forms are taken out.
+_DIRECTIVE = r"(?i)^\s*@(?:relation\s+\S|attribute\s+\S|data\s*$)"
+
 
 def arff_schema(header_lines: list[str]) -> StructType:
     """Spark schema from the ``@ATTRIBUTE`` lines: INTEGER is bigint, REAL and NUMERIC double,
@@ -36,10 +39,11 @@ def arff_schema(header_lines: list[str]) -> StructType:
 def read_arff(spark: SparkSession, path: str) -> DataFrame:
     """A typed table from an ARFF file (or folder of ARFF part files)."""
     lines = spark.read.text(path)
-    header = [r.value for r in lines.where(F.ltrim("value").startswith("@")).collect()]
+    directive = F.col("value").rlike(_DIRECTIVE)
+    header = [r.value for r in lines.where(directive).collect()]  # one line per column
     schema = arff_schema(header)
     data = lines.where(~(F.trim("value") == "") & ~F.ltrim("value").startswith("%")
-                       & ~F.ltrim("value").startswith("@"))
+                       & ~directive)
     parsed = data.select(F.from_csv(F.col("value"), schema.simpleString(),
                                     {"quote": "'", "nullValue": "?", "mode": "PERMISSIVE",
                                      "ignoreLeadingWhiteSpace": "true",

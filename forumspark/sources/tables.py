@@ -9,6 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from forumspark.session import checkpoint_root, work_path
 
 
+# Values come back as they were: padded, quoted and with line breaks.
+_CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet table ``name`` under ``data_dir`` (``<data_dir>/<name>.parquet``)."""
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
@@ -23,8 +27,8 @@ def write_csv_report(df: DataFrame, path: str, order: list | None = None) -> Dat
     one = df.repartition(1)
     if order:
         one = one.sortWithinPartitions(*order)
-    one.write.mode("overwrite").option("header", True).csv(path)
-    return df.sparkSession.read.schema(df.schema).option("header", True).csv(path)
+    one.write.mode("overwrite").options(**_CSV).csv(path)
+    return df.sparkSession.read.schema(df.schema).options(multiLine=True, **_CSV).csv(path)
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",

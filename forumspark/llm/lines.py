@@ -3,8 +3,9 @@
 Lines are compared by edit distance.  A line is cut into one segment more than
 the edits allowed, so that a line within reach holds one segment unchanged; an
 index of segments by line length is probed with the substrings that can stand
-there.  Pairs found are verified by a banded bit-parallel edit distance, and
-linked lines form a class.
+there.  Lines that share a key but differ in too many neighbouring characters
+never become a pair.  Pairs found are verified by a banded bit-parallel edit
+distance, and linked lines form a class.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +32,8 @@ PLACES = 6
 MAX_KEYS = 4_000_000
 # Bytes of line numbers sent whole to every task at most.
 MAX_BYTES = 32 << 20
+# Characters hashed in one go; this many stay in a processor's cache.
+HASHED_CHARS = 1 << 16
 
 
 def within(a: str, b: str, edits: int) -> bool:
@@ -56,33 +60,65 @@ def within(a: str, b: str, edits: int) -> bool:
     return bool(state[edits] >> (len(a) - len(b) + edits) & 1)
 
 
-def segments(length: int, edits: int) -> list[tuple[int, int]]:
-    """(start, end) of each of the ``edits`` + 1 segments of a line."""
-    parts = edits + 1
-    return [(i * length // parts, (i + 1) * length // parts) for i in range(parts)]
+class LineHashes:
+    """Hashes of substrings of many lines at once, from running sums of their characters.
 
+    Equal substrings have equal hashes; others meet by chance only, and every
+    candidate is verified later.
+    """
+
+    BASE = 0x9E3779B97F4A7C15
+    NEXT = 0xC2B2AE3D27D4EB4F
+
+    def __init__(self, lines: list[str]):
+        self.codes = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64) + np.uint64(1)
+        self.lengths = np.array([len(x) for x in lines], np.int64)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        size = len(self.codes) + 1
+        powers = np.cumprod(np.full(size, self.BASE, np.uint64))
+        self.undo = np.cumprod(np.full(size, pow(self.BASE, -1, 1 << 64), np.uint64))
+        self.sums = np.append(np.uint64(0), np.cumsum(self.codes * powers[:-1]))
+
+    def keys(self, start: np.ndarray, size: np.ndarray, length: np.ndarray, segment: int) -> np.ndarray:
+        """Keys of the substrings at ``start``, as segment number ``segment`` of lines of ``length``."""
+        at = self.starts + start
+        mixed = (self.sums[at + size] - self.sums[at]) * self.undo[at] + (length * 64 + segment).astype(np.uint64) * np.uint64(self.NEXT)
+        return (mixed ^ mixed >> np.uint64(31)) * np.uint64(self.BASE)
+
+    def sketches(self) -> np.ndarray:
+        """64 bits for each line: the parities of its neighbouring characters' counts, by hash.
+
+        One edit touches two neighbourhoods before and two after, so it flips at most four bits.
+        """
+        mixed = self.codes[:-1] * np.uint64(self.BASE) + self.codes[1:] * np.uint64(self.NEXT)
+        bits = np.append(np.uint64(1) << (mixed >> np.uint64(58)), np.uint64(0))
+        bits[self.starts + self.lengths - 1] = 0
+        return np.bitwise_xor.reduceat(bits, self.starts)
 
-def index_keys(line: str, edits: int) -> list[int]:
-    """One key per segment, made from the line's length, the segment's number and its text."""
-    from xxhash import xxh3_64_intdigest
-    return [xxh3_64_intdigest(line[a:b], seed=len(line) * (edits + 1) + i) for i, (a, b) in enumerate(segments(len(line), edits))]
 
+def index_keys(lines: LineHashes, edits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(line numbers, keys) for each segment; a key is made from the line's length, the segment's number and its text."""
+    every, parts = np.arange(len(lines.lengths)), edits + 1
+    for i in range(parts):
+        a, b = i * lines.lengths // parts, (i + 1) * lines.lengths // parts
+        yield every, lines.keys(a, b - a, lines.lengths, i)
 
-def probe_keys(line: str, edits: int) -> list[int]:
-    """Keys under which lines of this length or up to ``edits`` shorter may be indexed.
+
+def probe_keys(lines: LineHashes, edits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(line numbers, keys) under which lines of this length or up to ``edits`` shorter may be indexed.
 
     Edits before a segment shift it, and those behind it bound the shift from
     the other side, so few starts are possible.
     """
-    from xxhash import xxh3_64_intdigest
-    keys = []
-    for more in range(min(edits, len(line)) + 1):
-        length = len(line) - more
-        for i, (a, b) in enumerate(segments(length, edits)):
-            left, right = i, edits - i
-            for start in range(max(a - left, a + more - right, 0), min(a + left, a + more + right) + 1):
-                keys.append(xxh3_64_intdigest(line[start:start + b - a], seed=length * (edits + 1) + i))
-    return keys
+    every, parts = np.arange(len(lines.lengths)), edits + 1
+    for more in range(parts):
+        length = lines.lengths - more
+        for i in range(parts):
+            a, b = i * length // parts, (i + 1) * length // parts
+            for shift in range(max(-i, more - edits + i), min(i, more + edits - i) + 1):
+                fits = (length >= 0) & (a + shift >= 0) & (b + shift <= lines.lengths)
+                found = lines.keys(np.where(fits, a + shift, 0), np.where(fits, b - a, 0), length, i)
+                yield every[fits], found[fits]
 
 
 def _signed(number: int) -> int:
@@ -107,17 +143,28 @@ def _places(least: int):
     return run
 
 
+KEYED = "key long, line long, sketch long"
+
+
 def _keyed(keys_of, edits: int, least: int):
-    """Rows (key, line) of each distinct line in a batch."""
+    """Rows (key, line, sketch) of each distinct line in a batch."""
+    def rows(part: dict[int, str]) -> pa.RecordBatch:
+        hashes = LineHashes(list(part.values()))
+        numbers, keys = map(np.concatenate, zip(*keys_of(hashes, edits)))
+        names, sketches = np.fromiter(part, np.int64, len(part)), hashes.sketches().view(np.int64)
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in (keys.view(np.int64), names[numbers], sketches[numbers])], ["key", "line", "sketch"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = {key: line for _, _, line, key in _lines(batch, least)}
-            keys, owners = [], []
-            for key, line in found.items():
-                new = keys_of(line, edits)
-                keys += new
-                owners += [key] * len(new)
-            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.uint64()).view(pa.int64()), pa.array(owners, pa.int64())], ["key", "line"])
+            part, chars = {}, 0
+            for key, line in {key: line for _, _, line, key in _lines(batch, least)}.items():
+                part[key] = line
+                chars += len(line)
+                if chars >= HASHED_CHARS:
+                    yield rows(part)
+                    part, chars = {}, 0
+            if part:
+                yield rows(part)
     return run
 
 
@@ -141,9 +188,11 @@ def linked_lines(docs: DataFrame, edits: int = EDITS, least: int = LEAST_CHARS)
     """Pairs (a, b) of keys of different lines within ``edits`` of each other, a < b."""
     docs = docs.select("doc_id", "text")
     least = max(least, edits + 1)
-    index = docs.mapInArrow(_keyed(index_keys, edits, least), "key long, line long").distinct()
-    probe = docs.mapInArrow(_keyed(probe_keys, edits, least), "key long, line long")
-    pairs = stored(index.withColumnRenamed("line", "other").join(probe, "key").where("line != other")
+    index = docs.mapInArrow(_keyed(index_keys, edits, least), KEYED).distinct()
+    probe = docs.mapInArrow(_keyed(probe_keys, edits, least), KEYED)
+    flips = F.bit_count(F.col("sketch").bitwiseXOR(F.col("other_sketch")))
+    pairs = stored(index.withColumnsRenamed({"line": "other", "sketch": "other_sketch"}).join(probe, "key")
+                   .where((F.col("line") != F.col("other")) & (flips <= 4 * edits))
                    .select(F.least("line", "other").alias("a"), F.greatest("line", "other").alias("b")).distinct(), "line-pairs")
     wanted = broadcast_if_small(stored(pairs.select(F.col("a").alias("line")).union(pairs.select("b")).distinct(), "line-keys"), MAX_KEYS)
     texts = stored(docs.mapInArrow(_texts(least), "line long, text string").join(wanted, "line", "left_semi").dropDuplicates(["line"]), "line-texts")

@@ -76,6 +76,20 @@ def distance(a, b):
     return row[-1]
 
 
+def keys(found):
+    return {int(key) for _, part in found for key in part}
+
+
+def test_hashes_do_not_depend_on_the_lines_around():
+    texts = [prose(i, 9) for i in range(5)] + ["é😀" * 15]
+    every = lines.LineHashes(texts)
+    for i, text in enumerate(texts):
+        alone = lines.LineHashes([text])
+        assert alone.sketches()[0] == every.sketches()[i]
+        for keys_of in (lines.index_keys, lines.probe_keys):
+            assert keys(keys_of(alone, 2)) == {int(k) for n, part in keys_of(every, 2) for k in part[n == i]}
+
+
 def test_edit_band_and_keys_agree_with_the_full_table():
     rng = random.Random(5)
     for _ in range(3000):
@@ -86,7 +100,9 @@ def test_edit_band_and_keys_agree_with_the_full_table():
             assert lines.within(a, b, edits) == near
             short, long = sorted((a, b), key=len)
             if near and len(short) > edits:
-                assert set(lines.index_keys(short, edits)) & set(lines.probe_keys(long, edits))
+                a_hash, b_hash = lines.LineHashes([short]), lines.LineHashes([long])
+                assert keys(lines.index_keys(a_hash, edits)) & keys(lines.probe_keys(b_hash, edits))
+                assert int(a_hash.sketches()[0] ^ b_hash.sketches()[0]).bit_count() <= 4 * edits
 
 
 def test_frequent_lines_keep_their_first_place(corpus):

@@ -122,8 +122,8 @@ def pack_documents(docs: DataFrame, model_file: str | None = None, row_tokens: i
         width = "<u2" if table.model.vocab_size() <= 1 << 16 else "<u4"
         held, tokens, block = [], 0, 0
         for batch in slices(batches):
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids = np.concatenate([table.encode(text or ""), end])
+            for doc, ids in zip(batch.column(0).to_pylist(), table.encode_all(batch.column(1).to_pylist())):
+                ids = np.concatenate([ids, end])
                 if held and tokens + len(ids) > block_tokens:
                     yield from _pack(held, row_tokens, pad_id, width, f"{split}-{block}")
                     held, tokens, block = [], 0, block + 1

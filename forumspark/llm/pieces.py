@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,8 @@ MARKED_WORD = re.compile(f"{MARK}+[^{MARK}]*")
 TABLE_WORDS = 300_000
 # Longer words are segmented where they stand and not kept.
 LONGEST_KEPT = 64
+# Characters of text whose new words are segmented together.
+GROUP_CHARS = 1 << 20
 
 
 def model_path(tokenizer_dir: str | None = None) -> str:
@@ -54,26 +57,45 @@ class WordTable:
     def _segment(self, words: list[str]) -> dict[str, bytes]:
         """Ids of words given without their first marker, which encoding puts back."""
         found = self.model.encode(words, num_threads=1)
-        return {w: np.array(x, np.int32).tobytes() if w else self.alone for w, x in zip(words, found)}
+        return {w: array("i", x).tobytes() if w else self.alone for w, x in zip(words, found)}
 
-    def encode(self, text: str) -> np.ndarray:
-        """The ids that the library gives for ``text``, without begin or end ids."""
+    def _words(self, text: str) -> list[str]:
+        """Marked words of the normalised text, without their first marker."""
         marked = self.model.normalize(text)
         if MARK + MARK in marked:
-            words = [w[1:] for w in MARKED_WORD.findall(marked)]
-        else:
-            words = marked.split(MARK)[1:]
-        new = [w for w in set(words) if w not in self.ids]
-        long = {}
-        if new:
-            if len(self.ids) + len(new) > self.table_words:
-                self.ids = {}
-                new = list(set(words))
-            found = self._segment(new)
-            long = {w: x for w, x in found.items() if len(w) > LONGEST_KEPT}
-            self.ids.update((w, x) for w, x in found.items() if len(w) <= LONGEST_KEPT)
+            return [w[1:] for w in MARKED_WORD.findall(marked)]
+        return marked.split(MARK)[1:]
+
+    def _encode_group(self, texts: list[str]) -> Iterator[np.ndarray]:
+        words = [self._words(t) for t in texts]
+        every = set().union(*words)
+        new = every.difference(self.ids)
+        if len(self.ids) + len(new) > self.table_words:
+            self.ids, new = {}, every
+        found = self._segment(list(new)) if new else {}
+        long = {w: x for w, x in found.items() if len(w) > LONGEST_KEPT}
+        self.ids.update(found if not long else {w: x for w, x in found.items() if w not in long})
         look = self.ids.__getitem__ if not long else (self.ids | long).__getitem__
-        return np.frombuffer(b"".join(map(look, words)), np.int32)
+        for x in words:
+            yield np.frombuffer(b"".join(map(look, x)), np.int32)
+
+    def encode_all(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+        """The ids that the library gives for each text, without begin or end ids; null counts as empty.
+
+        New words of neighbouring texts are segmented in one call.
+        """
+        group, chars = [], 0
+        for text in texts:
+            group.append(text or "")
+            chars += len(group[-1])
+            if chars >= GROUP_CHARS:
+                yield from self._encode_group(group)
+                group, chars = [], 0
+        yield from self._encode_group(group)
+
+    def encode(self, text: str) -> np.ndarray:
+        """The ids of one text."""
+        return next(self.encode_all([text]))
 
 
 def slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
@@ -99,7 +121,7 @@ def encode_documents(docs: DataFrame, model_file: str | None = None, end_id: boo
         table = WordTable(model)
         end = np.array([table.model.eos_id()] if end_id else [], np.int32)
         for batch in slices(batches):
-            ids = [np.concatenate([table.encode(t or ""), end]) for t in batch.column(1).to_pylist()]
+            ids = [np.concatenate([x, end]) for x in table.encode_all(batch.column(1).to_pylist())]
             decoded = [table.model.decode(x.tolist()) for x in ids]
             ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(

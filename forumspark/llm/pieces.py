@@ -23,8 +23,8 @@ from forumspark.sources.tables import read_table
 MARK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 MARKED_WORD = re.compile(f"{MARK}+[^{MARK}]*")
-# Words kept in one task's table; a full table starts anew, which changes no result.
-TABLE_WORDS = 300_000
+# Words kept in one task's table, about 120 MB; a full table starts anew, which changes no result.
+TABLE_WORDS = 600_000
 # Longer words are segmented where they stand and not kept.
 LONGEST_KEPT = 64
 # Characters of text whose new words are segmented together.

@@ -77,11 +77,14 @@ def _texts(batch: pa.RecordBatch) -> list[bytes | None]:
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     from xxhash import xxh3_128_digest
     for batch in batches:
-        sets = [shingle_hashes(t) for t in _texts(batch)]
+        # One set at a time: those of a whole batch of long texts would not fit.
+        rows = []
+        for text in _texts(batch):
+            shingles = shingle_hashes(text)
+            rows.append((len(shingles), *((xxh3_128_digest(shingles.tobytes()), signature(shingles)) if len(shingles) else (None, None))))
+        sizes, keys, signatures = zip(*rows) if rows else ((), (), ())
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(map(len, sets), pa.int64()),
-             pa.array([xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
-             pa.array([signature(s) if len(s) else None for s in sets], pa.binary())],
+            [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(signatures, pa.binary())],
             ["doc_id", "n_shingles", "set_key", "signature"])
 
 

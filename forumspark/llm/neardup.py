@@ -6,7 +6,8 @@ one per tree; sorted by such an order, similar classes lie side by side.  Pairs
 with a long common prefix are candidates: all pairs of a small region, while a
 crowded region is searched at a greater depth and linked through its direct
 neighbours.  Signatures discard unlike pairs, and links are confirmed on the
-full shingle sets.
+full shingle sets.  What crowded regions leave apart is compared by an exact
+join on each set's rarest shingles.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forumspark.operators.broadcast import broadcast_if_small
@@ -162,13 +163,61 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFram
     return both.where(shared * 100 >= percent * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b")
 
 
+def _apart(pairs: DataFrame, group: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose ends are in different components."""
+    return (pairs.join(group.select(F.col("node").alias("a"), F.col("component").alias("group_a")), "a")
+            .join(group.select(F.col("node").alias("b"), F.col("component").alias("group_b")), "b")
+            .where("group_a != group_b").select("a", "b"))
+
+
+def _rarest_shingles(sets: DataFrame, similarity: float) -> DataFrame:
+    """Enough of each set's rarest shingles that two sets within ``similarity`` have one in common: (id, size, spread, shingle).
+
+    ``spread`` is the mean number of sets that a set's shingles stand in.
+    Shingles of one set only are left out.
+    """
+    each = sets.select("id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    counted = each.join(each.groupBy("shingle").agg(F.count("*").alias("n")), "shingle")
+    of_set = Window.partitionBy("id")
+    # Two such sets share at least this part of either, rounded up.
+    shared = F.ceil(F.col("size") * round(similarity * 100) / 100)
+    return (counted.withColumns({"turn": F.row_number().over(of_set.orderBy("n", "shingle")), "spread": F.avg("n").over(of_set)})
+            .where((F.col("turn") <= F.col("size") - shared + 1) & (F.col("n") > 1)).select("id", "size", "spread", "shingle"))
+
+
+def _central_pairs(rare: DataFrame, group: DataFrame) -> DataFrame:
+    """Each set with the most widely shared one among those that have a rare shingle in common with it.
+
+    Edited copies of one original meet in it, so that few pairs link them.
+    """
+    centre = rare.groupBy("shingle").agg(F.max_by("id", F.struct("spread", -F.col("id"))).alias("centre"))
+    pairs = rare.join(centre, "shingle").where("id != centre")
+    return _apart(pairs.select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct(), group)
+
+
+def _remaining_pairs(rare: DataFrame, group: DataFrame, similarity: float) -> DataFrame:
+    """All pairs of different components with a rare shingle in common and sizes that allow ``similarity``."""
+    rows = stored(rare.join(group, F.col("id") == F.col("node")).select("shingle", "id", "size", "component"), "rare-shingles")
+    # Sets of a shingle's largest component are met by the others only, never by each other.
+    largest = (rows.groupBy("shingle", "component").agg(F.count("*").alias("n")).groupBy("shingle")
+               .agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("parts")).where("parts > 1"))
+    others = rows.join(largest, "shingle").where("component != largest").select(
+        "shingle", "largest", F.col("id").alias("other"), F.col("size").alias("other_size"), F.col("component").alias("other_component"))
+    percent = round(similarity * 100)
+    near = F.least("size", "other_size") * 100 >= F.greatest("size", "other_size") * percent
+    once = (F.col("component") == F.col("largest")) | (F.col("id") < F.col("other"))
+    return (others.join(rows, "shingle").where((F.col("component") != F.col("other_component")) & once & near)
+            .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
+
+
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Group near-duplicate documents: (doc_id, n_shingles, component_id, kept).
 
     Documents are linked when the Jaccard similarity of their shingle sets is at
     least ``similarity``; ``component_id`` is the smallest doc_id reachable over
     links and ``kept`` marks that document.  A pair at 0.75 shares four leading
-    values in one of the 32 trees with a probability above 0.9999.  A text that
+    values in one of the 32 trees with a probability above 0.9999; where more
+    than 16 classes share them, all that are still apart are compared.  A text that
     is null or has no word is linked with nothing and kept.  Rows that repeat a
     doc_id with one text come out alike; a null doc_id keeps its row, unlinked.
     Further columns are not read.
@@ -191,7 +240,11 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
                      .select("a", "b", "of_a", "of_b").mapInArrow(_estimate, "a long, b long, guess double")
                      .where(F.col("guess") >= similarity - SLACK), "candidate-pairs")
 
-    ids = stored(guessed.select(F.col("a").alias("doc_id")).union(guessed.select("b")).distinct(), "candidate-ids")
+    region = forest.select("tree", F.expr(f"substring(key, 1, {2 * LEAST_DEPTH})").alias("start"), "id")
+    crowded = stored(region.groupBy("tree", "start").count().where(F.col("count") > REGION).select("tree", "start"), "crowded-regions")
+    crowd = stored(region.join(broadcast_if_small(crowded), ["tree", "start"], "left_semi").select("id").distinct(), "crowded-ids")
+
+    ids = stored(guessed.select(F.col("a").alias("doc_id")).union(guessed.select("b")).union(crowd).distinct(), "candidate-ids")
     sets = stored(docs.select("doc_id", "text").join(broadcast_if_small(ids, MAX_IDS), "doc_id", "left_semi")
                   .mapInArrow(_shingles, "id long, shingles array<long>").dropDuplicates(["id"]), "shingle-sets")
     # First each class with its likeliest partner; then only pairs that this leaves in different components.
@@ -199,11 +252,16 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     links = stored(_confirmed(first, sets, similarity), "links")
     group = connected_components(ids.select(F.col("doc_id").alias("node")), links)
     group = stored(group, "groups")
-    apart = (guessed.join(group.select(F.col("node").alias("a"), F.col("component").alias("group_a")), "a")
-             .join(group.select(F.col("node").alias("b"), F.col("component").alias("group_b")), "b")
-             .where("group_a != group_b").select("a", "b"))
-    links = links.union(_confirmed(apart, sets, similarity))
+    apart = _apart(guessed, group)
+    any_crowd = not crowd.isEmpty()
+    if any_crowd:
+        rare = stored(_rarest_shingles(sets.join(broadcast_if_small(crowd, MAX_IDS), "id", "left_semi"), similarity), "rarest-shingles")
+        apart = apart.union(_central_pairs(rare, group)).distinct()
+    links = stored(links.union(_confirmed(apart, sets, similarity)), "links")
     group = stored(connected_components(ids.select(F.col("doc_id").alias("node")), links), "groups")
+    if any_crowd:
+        links = links.union(_confirmed(_remaining_pairs(rare, group, similarity), sets, similarity))
+        group = stored(connected_components(ids.select(F.col("doc_id").alias("node")), links), "groups")
 
     found = stored(classes.join(group, F.col("id") == F.col("node"), "left")
                    .select("set_key", F.coalesce("component", "id").alias("component_id")), "class-components")

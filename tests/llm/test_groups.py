@@ -41,6 +41,18 @@ def test_near_duplicates_match_all_pairs(corpus):
     assert {i: (r.n_shingles, r.component_id, r.kept) for i, r in got.items()} == {i: (len(s), find(i), find(i) == i) for i, s in enumerate(sets)}
 
 
+def test_many_edited_copies_of_one_text_are_one_group(corpus):
+    original = prose(500, 400).split(" ")
+    texts = [" ".join(original)]
+    for i in range(300):
+        words, rng = list(original), random.Random(i)
+        for at in rng.sample(range(400), 8):
+            words[at] = f"edit{i}x{at}"
+        texts.append(" ".join(words))
+    got = neardup.near_duplicates(corpus(texts)).collect()
+    assert {r.component_id for r in got} == {0} and sum(r.kept for r in got) == 1
+
+
 def test_near_duplicates_of_no_rows(corpus):
     assert neardup.near_duplicates(corpus(["x"]).where("doc_id < 0")).count() == 0
 

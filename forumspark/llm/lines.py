@@ -24,7 +24,7 @@ from forumspark.operators.graph import connected_components
 from forumspark.sources.tables import read_table, stored
 
 EDITS = 2
-# Shorter lines are headings, bullets or brackets and always stay.
+# Shorter lines are headings, bullets or brackets: they always stay, and only equal ones form a class.
 LEAST_CHARS = 20
 # A class may stand in so many places; of a more frequent one only the first line stays.
 PLACES = 6
@@ -134,12 +134,14 @@ def _lines(batch: pa.RecordBatch, least: int) -> Iterator[tuple[int | None, int,
                 yield doc, number, line, _signed(xxh3_64_intdigest(line))
 
 
-def _places(least: int):
+def _places(shortest: int, least: int):
+    """The place of every line of ``shortest`` characters or more; ``long`` marks those of ``least``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(doc, number, key) for doc, number, _, key in _lines(batch, least)]
-            columns = list(zip(*rows)) or [(), (), ()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int64()))], ["doc_id", "number", "line"])
+            rows = [(doc, number, key, len(line) >= least) for doc, number, line, key in _lines(batch, shortest)]
+            columns = list(zip(*rows)) or [(), (), (), ()]
+            types = pa.int64(), pa.int32(), pa.int64(), pa.bool_()
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["doc_id", "number", "line", "long"])
     return run
 
 
@@ -201,6 +203,33 @@ def linked_lines(docs: DataFrame, edits: int = EDITS, least: int = LEAST_CHARS)
             .select("a", "b", "of_a", "of_b").mapInArrow(_verified(edits), "a long, b long"))
 
 
+def _classified(docs: DataFrame, edits: int, least: int, shortest: int) -> tuple[DataFrame, DataFrame]:
+    """All line places (doc_id, number, line, long), and every distinct line (line, long, n, first, links, class)."""
+    docs = docs.select("doc_id", "text")
+    found = stored(docs.mapInArrow(_places(shortest, least), "doc_id long, number int, line long, long boolean"), "line-places")
+    links = stored(linked_lines(docs, edits, least), "line-links")
+    ends = links.select(F.col("a").alias("node")).union(links.select("b"))
+    classes = connected_components(ends, links).join(ends.groupBy("node").agg(F.count("*").alias("links")), "node")
+    classes = stored(classes, "line-classes")
+    each = found.groupBy("line").agg(F.max("long").alias("long"), F.count("*").alias("n"), F.min(F.struct("doc_id", "number")).alias("first"))
+    return found, stored(each.join(classes, F.col("line") == F.col("node"), "left").select(
+        "line", "long", "n", "first", F.coalesce("links", F.lit(0)).alias("links"), F.coalesce("component", "line").alias("class")), "line-counts")
+
+
+def _small(of_documents: DataFrame, numbers: str, width: int = 4) -> DataFrame:
+    """Marked for broadcast when small enough, at ``width`` bytes an entry; else the texts are shuffled to it."""
+    rows, count = of_documents.agg(F.count("*"), F.coalesce(F.sum(F.size(numbers)), F.lit(0))).first()
+    return F.broadcast(of_documents) if 48 * rows + width * count <= MAX_BYTES else of_documents
+
+
+def _removed(found: DataFrame, each: DataFrame, places: int) -> DataFrame:
+    frequent = each.where("long").groupBy("class").agg(F.sum("n").alias("n"), F.min("first").alias("first")).where(F.col("n") > places)
+    frequent = stored(each.where("long").select("line", "class").join(frequent, "class").select("line", "first"), "frequent-lines")
+    removed = stored(found.join(frequent, "line").where(~F.struct("doc_id", "number").eqNullSafe(F.col("first")))
+                     .groupBy(F.col("doc_id").alias("of")).agg(F.sort_array(F.collect_set("number")).alias("removed")), "removed-lines")
+    return _small(removed, "removed")
+
+
 def frequent_lines(docs: DataFrame, edits: int = EDITS, least: int = LEAST_CHARS, places: int = PLACES) -> DataFrame:
     """Numbers of the lines to take out of each document: (of, removed), for documents with any.
 
@@ -210,23 +239,8 @@ def frequent_lines(docs: DataFrame, edits: int = EDITS, least: int = LEAST_CHARS
     order of doc_id and line.  Null doc_ids come first; rows that repeat a
     doc_id are counted one by one and share their line numbers.
     """
-    docs = docs.select("doc_id", "text")
     least = max(least, edits + 1)
-    found = stored(docs.mapInArrow(_places(least), "doc_id long, number int, line long"), "line-places")
-    links = stored(linked_lines(docs, edits, least), "line-links")
-    ends = links.select(F.col("a").alias("node")).union(links.select("b"))
-    classes = stored(connected_components(ends, links), "line-classes")
-    place = F.struct("doc_id", "number")
-    each = found.groupBy("line").agg(F.count("*").alias("n"), F.min(place).alias("first"))
-    each = stored(each.join(classes, F.col("line") == F.col("node"), "left")
-                  .select("line", "n", "first", F.coalesce("component", "line").alias("class")), "line-counts")
-    frequent = each.groupBy("class").agg(F.sum("n").alias("n"), F.min("first").alias("first")).where(F.col("n") > places)
-    frequent = stored(each.select("line", "class").join(frequent, "class").select("line", "first"), "frequent-lines")
-    removed = stored(found.join(frequent, "line").where(~place.eqNullSafe(F.col("first")))
-                     .groupBy(F.col("doc_id").alias("of")).agg(F.sort_array(F.collect_set("number")).alias("removed")), "removed-lines")
-    rows, numbers = removed.agg(F.count("*"), F.coalesce(F.sum(F.size("removed")), F.lit(0))).first()
-    # Small enough, the numbers go to the texts; else the texts are shuffled to them.
-    return F.broadcast(removed) if 48 * rows + 4 * numbers <= MAX_BYTES else removed
+    return _removed(*_classified(docs, edits, least, least), places)
 
 
 def text_without(text: str, removed: str) -> Column:
@@ -236,18 +250,31 @@ def text_without(text: str, removed: str) -> Column:
 
 
 def remove_repeated_lines(docs: DataFrame, edits: int = EDITS, least: int = LEAST_CHARS, places: int = PLACES) -> DataFrame:
-    """Documents without frequent lines: (doc_id, n_lines, removed, kept_text), one row per input row.
-
-    See ``frequent_lines`` for what is removed.  A null text stays null and has
-    no lines.  Further columns are not read.
+    """Documents without frequent lines: (doc_id, n_lines, removed, kept_text, classes, n_links), one row per input row.
+
+    See ``frequent_lines`` for what is removed.  ``classes`` has the (number,
+    class) of every line whose class stands in two places or more, removed or
+    not; shorter lines than ``least`` are in one class when equal, and empty
+    ones in none.  ``n_links`` counts the different lines within ``edits`` of
+    the document's lines, for each of them.  A null text stays null and has no
+    lines.  Further columns are not read.
     """
-    removed = frequent_lines(docs, edits, least, places)
-    none = F.array().cast("array<int>")
+    least = max(least, edits + 1)
+    found, each = _classified(docs, edits, least, 1)
+    removed = _removed(found, each, places)
+    repeated = each.groupBy("class").agg(F.sum("n").alias("places")).where("places > 1")
+    repeated = stored(each.join(repeated, "class").select("line", "class", "links"), "repeated-lines")
+    item = F.struct("number", "class", "links")
+    classes = stored(found.join(repeated, "line").groupBy(F.col("doc_id").alias("in")).agg(F.sort_array(F.collect_set(item)).alias("found")), "document-classes")
+    none, no_class = F.array().cast("array<int>"), F.array().cast("array<struct<number:int,class:bigint>>")
     return (docs.select("doc_id", "text").join(removed, F.col("doc_id").eqNullSafe(F.col("of")), "left")
+            .join(_small(classes, "found", 40), F.col("doc_id").eqNullSafe(F.col("in")), "left")
             .select("doc_id", F.when(F.col("text").isNull(), 0).otherwise(F.size(F.split("text", "\n"))).alias("n_lines"),
-                    F.coalesce("removed", none).alias("removed"), text_without("text", "removed").alias("kept_text")))
+                    F.coalesce("removed", none).alias("removed"), text_without("text", "removed").alias("kept_text"),
+                    F.coalesce(F.transform("found", lambda x: F.struct(x["number"].alias("number"), x["class"].alias("class"))), no_class).alias("classes"),
+                    F.coalesce(F.aggregate("found", F.lit(0).cast("long"), lambda a, x: a + x["links"]), F.lit(0)).alias("n_links")))
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with its number of lines, the lines removed and the text left."""
+    """Every document with its number of lines, the lines removed, the text left, its line classes and links."""
     return remove_repeated_lines(read_table(spark, data_dir, "documents"))

@@ -126,6 +126,13 @@ def test_frequent_lines_keep_their_first_place(corpus):
     assert got[9].kept_text is None and got[11].kept_text == texts[11] and got[11].n_lines == 8
 
 
+def test_lines_in_few_places_have_classes_and_links(corpus):
+    line = "the river runs slowly over the stones"
+    got = {r.doc_id: r for r in lines.remove_repeated_lines(corpus([f"{line}\nok", f"{line}s\n\nok", prose(1, 12), None])).collect()}
+    assert [(r.removed, [c.number for c in r.classes], r.n_links) for _, r in sorted(got.items())] == [([], [0, 1], 1), ([], [0, 2], 1), ([], [], 0), ([], [], 0)]
+    assert [c["class"] for c in got[0].classes] == [c["class"] for c in got[1].classes]
+
+
 def test_contamination_matches_a_scan(spark, corpus):
     items = [("a", BASE[0][:200]), ("b", "Short item"), ("c", None), ("d", "!!"), ("e", BASE[1]), ("f", "zebra")]
     texts = ["x " + BASE[0][:120] + " y", "a SHORT-item. here " * 3, None, "", BASE[1], prose(77, 50), "zebra é zebra " + prose(78, 100)]

@@ -145,5 +145,5 @@ def write_packed(packed: DataFrame, name: str = "packed-tokens") -> DataFrame:
 
 
 def packed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents as packed training rows."""
-    return pack_documents(read_table(spark, data_dir, "documents"))
+    """All documents as packed training rows, written and read back."""
+    return write_packed(pack_documents(read_table(spark, data_dir, "documents")))

@@ -54,6 +54,12 @@ def test_packing_is_lossless_and_tight(corpus, library):
     assert len(rows) == -(-sum(r.n_tokens for r in rows) // 64)
 
 
+def test_packed_rows_are_written(spark, sf001):
+    rows = packing.packed_rows(spark, sf001)
+    assert rows.inputFiles() and all("packed-tokens" in path for path in rows.inputFiles())
+    assert rows.where(f"length(token_bytes) != {2 * packing.ROW_TOKENS}").isEmpty() and not rows.isEmpty()
+
+
 def test_best_fit_takes_the_fullest_row_that_fits():
     rng = random.Random(2)
     lengths = [rng.randint(1, 50) for _ in range(400)]

@@ -41,6 +41,12 @@ def lexicon_lookup(lexicon: DataFrame) -> DataFrame:
     return broadcast_if_small(lex)
 
 
+def dealt(rows: DataFrame) -> DataFrame:
+    """``rows`` over as many tasks as the session asks for, or as they are read."""
+    parts = rows.sparkSession.conf.get(PARTITIONS_KEY, None)
+    return rows.repartition(int(parts)) if parts else rows
+
+
 def _hits(docs: DataFrame, key: str, text: Column, lex: DataFrame,
           carry: list[str]) -> DataFrame:
     """Lexicon hits, "but" markers and one summary row (pos = -1) per input row.
@@ -156,11 +162,7 @@ def score_text(docs: DataFrame, key: str, text: str, lexicon: DataFrame,
     lex = lexicon_lookup(lexicon)
     body = strip_html(F.col(text)) if html else F.coalesce(F.col(text), F.lit(""))
     carry = [key] + ([version] if version else [])
-    rows = docs.select(*carry, F.col(text))
-    parts = docs.sparkSession.conf.get(PARTITIONS_KEY, None)
-    if parts:
-        rows = rows.repartition(int(parts))
-    rows = rows.select(*carry, body.alias("_text"))
+    rows = dealt(docs.select(*carry, F.col(text))).select(*carry, body.alias("_text"))
     hits = _hits(rows, key, F.col("_text"), lex, carry)
     if version:
         chosen = latest.select(F.col(key), F.col(version).alias("_keep"))

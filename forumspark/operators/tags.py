@@ -48,8 +48,3 @@ def top_tags(posts: DataFrame, n: int = 20) -> DataFrame:
     top = counted.orderBy(F.desc("counts"), F.asc("_Tags")).limit(n)
     w = Window.orderBy(F.desc("counts"), F.asc("_Tags"))
     return top.withColumn("rank", F.row_number().over(w).cast("int"))
-
-
-def top_tag_names(posts: DataFrame, n: int = 20) -> DataFrame:
-    """Just the ``_Tags`` column of :func:`top_tags`, marked for broadcast (<= n rows)."""
-    return F.broadcast(top_tags(posts, n).select("_Tags"))

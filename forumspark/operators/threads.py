@@ -5,21 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forumspark.operators.skew import join_spread
 from forumspark.operators.tags import explode_tags
 
 QUESTION, ANSWER = 1, 2
 
 
-def posts_of_type(posts: DataFrame, post_type: int) -> DataFrame:
-    """Questions as ``_Id, _Body, _Tags``; answers as ``_Id, _Body, _ParentId, _OwnerUserId``."""
-    if post_type == QUESTION:
-        return posts.where(F.col("_PostTypeId") == QUESTION).select("_Id", "_Body", "_Tags")
-    if post_type == ANSWER:
-        return (posts.where(F.col("_PostTypeId") == ANSWER)
-                .select("_Id", "_Body", "_ParentId", "_OwnerUserId"))
-    raise ValueError(f"unknown post type {post_type!r}; expected 1 (question) or 2 (answer)")
-
-
 def questions_with_tags(posts: DataFrame, top: DataFrame, with_body: bool = True) -> DataFrame:
     """One row per (question, occurrence of a top tag): ``_Id, _Body, _Tags``.
 
@@ -34,24 +25,26 @@ def answers_for_tags(posts: DataFrame, top: DataFrame, answer_columns: list[str]
                      answers: DataFrame | None = None) -> DataFrame:
     """One row per (answer, top-tag row of its question): answer columns plus the question's ``_Tags``.
 
-    The join on the parent id is a shuffle join; a question that draws a
-    large share of all answers is split by adaptive skew handling.
+    The answers of a question that draws a large share of them are spread over
+    many tasks.
     """
     cols = answer_columns or ["_Id", "_Body", "_OwnerUserId"]
     if answers is None:
         answers = posts.where(F.col("_PostTypeId") == ANSWER)
     q = questions_with_tags(posts, top, with_body=False).withColumnRenamed("_Id", "_QuestionId")
-    return (answers.select(*dict.fromkeys(cols + ["_ParentId"]))
-            .join(q, F.col("_ParentId") == F.col("_QuestionId"))
-            .select(*cols, "_Tags"))
+    rows = answers.select(*dict.fromkeys([*cols, "_ParentId", "_Id"]))
+    return join_spread(rows, "_ParentId", "_Id", q, "_QuestionId").select(*cols, "_Tags")
 
 
 def comments_on(comments: DataFrame, tagged_posts: DataFrame) -> DataFrame:
-    """Comments joined to tagged post rows (``_Id, _Tags``): ``_Id, _PostId, _Text, _Tags``."""
+    """Comments joined to tagged post rows (``_Id, _Tags``): ``_Id, _PostId, _Text, _Tags``.
+
+    The comments of a post that draws a large share of them are spread over
+    many tasks.
+    """
     t = tagged_posts.select(F.col("_Id").alias("_TaggedId"), "_Tags")
-    return (comments.select("_Id", "_PostId", "_Text")
-            .join(t, F.col("_PostId") == F.col("_TaggedId"))
-            .select("_Id", "_PostId", "_Text", "_Tags"))
+    rows = comments.select("_Id", "_PostId", "_Text")
+    return join_spread(rows, "_PostId", "_Id", t, "_TaggedId").select("_Id", "_PostId", "_Text", "_Tags")
 
 
 def accepted_answers(posts: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from forumspark.operators.features import (BEAN_FEATURES, PLOTTED, class_counts, feature_projection,
                                            pair_bins, standardize, train_test_split)
 from forumspark.sources.arff import read_arff
-from forumspark.sources.tables import read_table
+from forumspark.sources.tables import read_table, stored, write_parquet
 
 LABEL, ROW_ID = "Class", "sample_id"
 
@@ -65,14 +65,10 @@ def prepare_from_arff(spark: SparkSession, arff_path: str, output_dir: str) -> d
     class counts and the scaled rows.
     """
     beans = read_arff(spark, arff_path)
-    class_counts(beans, LABEL).write.mode("overwrite").parquet(os.path.join(output_dir, "class_counts"))
-    counts = spark.read.parquet(os.path.join(output_dir, "class_counts"))
-    scaled = split_and_standardize(beans)
-    scaled.write.mode("overwrite").partitionBy("split").parquet(os.path.join(output_dir, "scaled"))
-    back = spark.read.parquet(os.path.join(output_dir, "scaled"))
+    counts = write_parquet(class_counts(beans, LABEL), os.path.join(output_dir, "class_counts"))
+    back = write_parquet(split_and_standardize(beans), os.path.join(output_dir, "scaled"), partition_by=["split"])
     for part in ("train", "test"):
-        (back.where(F.col("split") == part).drop("split")
-         .write.mode("overwrite").parquet(os.path.join(output_dir, part)))
+        write_parquet(back.where(F.col("split") == part).drop("split"), os.path.join(output_dir, part))
     return {"class_counts": counts,
             "scaled": back.select(ROW_ID, "split", *BEAN_FEATURES, LABEL)}
 
@@ -121,8 +117,7 @@ def _fit_predict(split: DataFrame, estimators: dict) -> dict[str, DataFrame]:
             model = est.fit(ready)
             to_name = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
             scored = to_name.transform(model.transform(test)).select(ROW_ID, LABEL, "predicted")
-            out[name] = scored.cache()
-            out[name].count()
+            out[name] = stored(scored, "predictions")
     finally:
         ready.unpersist()
     return out

@@ -52,18 +52,19 @@ class Forum:
         """The ``n`` most used tags over current posts; at most ``n`` rows, broadcast."""
         return F.broadcast(tag_ops.top_tags(self.current.select("_Id", "_Tags", "_LastActivityDate"), n))
 
-    def post_scores(self, where=None, rows: DataFrame | None = None) -> DataFrame:
+    def post_scores(self, where=None, rows: DataFrame | None = None, latest: DataFrame | None = None) -> DataFrame:
         """Scores of current post bodies: ``_Id`` and the four scores.
 
         ``where`` is a row filter on the raw feed that the wanted current
         versions pass (a post type, an owner set, a sample), which limits the
-        scoring work without changing any result.
+        scoring work without changing any result.  ``latest`` names the versions
+        to score (_Id, _LastActivityDate) where they are known already.
         """
         raw = self.posts if rows is None else rows
         if where is not None:
             raw = raw.where(where)
         return score_text(raw, "_Id", "_Body", self.lexicon,
-                          version="_LastActivityDate", latest=latest_versions(self.posts))
+                          version="_LastActivityDate", latest=latest_versions(self.posts) if latest is None else latest)
 
     def comment_scores(self, comments: DataFrame | None = None) -> DataFrame:
         """Scores of comment texts: ``_Id`` and the four scores."""

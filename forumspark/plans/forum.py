@@ -14,8 +14,10 @@ from forumspark.functions.html import strip_html as strip_html_expr
 from forumspark.operators import tags as tag_ops
 from forumspark.operators import threads
 from forumspark.operators.experts import four_means, top_per_group, top_users, vote_ratio as ratio
+from forumspark.operators.membership import keep_likely
+from forumspark.operators.quantiles import exact_median
 from forumspark.operators.sentiment import SCORE_COLUMNS, polarity_flags
-from forumspark.operators.versions import COMMENT_COLUMNS, POST_COLUMNS
+from forumspark.operators.versions import COMMENT_COLUMNS, POST_COLUMNS, current_posts
 from forumspark.plans.common import TOP_TAGS, Forum
 from forumspark.session import work_path
 from forumspark.sources.tables import stored, write_csv_report, write_parquet
@@ -186,7 +188,6 @@ def unanswered_questions_by_tag(spark: SparkSession, data_dir: str) -> DataFrame
 
 def accepted_answer_latency_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per tag: questions with an accepted answer and the median hours until that answer."""
-    from forumspark.operators.quantiles import exact_median
     cur = Forum(spark, data_dir).current
     questions = cur.where(F.col("_PostTypeId") == 1).select(
         "_Id", "_Tags", "_AcceptedAnswerId", F.col("_CreationDate").alias("_QAt"))
@@ -256,13 +257,18 @@ def posts_with_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 def scored_accepted_answers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Accepted answers with all post columns and their scores, saved as Parquet.
 
-    The table is written (overwriting) to ``output``, by default a new folder
-    named PostsWithSentiment under the shared checkpoint folder, and read back.
+    The table is written as the newest version of ``output``, by default a new
+    folder named PostsWithSentiment under the shared checkpoint folder, and read
+    back.  Other posts are dropped where they are read, so neither scored nor
+    shuffled, but for a few that the filter of accepted ids lets through.
     """
     f = Forum(spark, data_dir)
-    scored = _with_sentiment(threads.accepted_answers(f.current), f.post_scores())
-    path = output or work_path(spark, "PostsWithSentiment")
-    return write_parquet(scored, path)
+    # Ids that any version accepts: the current versions decide among them below.
+    named = f.posts.where(F.col("_AcceptedAnswerId").isNotNull()).select("_AcceptedAnswerId")
+    rows = keep_likely(f.posts, "_Id", named)
+    accepted = f.current.where(F.col("_AcceptedAnswerId").isNotNull()).select(F.col("_AcceptedAnswerId").alias("_Accepted"))
+    answers = current_posts(rows).join(accepted, F.col("_Id") == F.col("_Accepted"), "left_semi")
+    return write_parquet(_with_sentiment(answers, f.post_scores(rows=rows)), output or work_path(spark, "PostsWithSentiment"))
 
 
 def _tag_means(rows: DataFrame) -> DataFrame:
@@ -370,7 +376,8 @@ def capped_question_sentiment_by_tag(spark: SparkSession, data_dir: str) -> Data
     return _tag_means(capped.join(f.post_scores(rows=rows), "_Id"))
 
 
-def _overall(scored: DataFrame) -> DataFrame:
+def overall_summary(scored: DataFrame) -> DataFrame:
+    """One row: the mean scores, posts on either side of neutral, and all posts."""
     return scored.agg(*four_means(),
                       F.sum(F.when(F.col("compound") > 0.05, 1).otherwise(0)).cast("bigint").alias("total_positive"),
                       F.sum(F.when(F.col("compound") < -0.05, 1).otherwise(0)).cast("bigint").alias("total_negative"),
@@ -379,7 +386,7 @@ def _overall(scored: DataFrame) -> DataFrame:
 
 def overall_sentiment_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """One row of sentiment over all current posts, also written as a one-file CSV report."""
-    report = _overall(Forum(spark, data_dir).post_scores())
+    report = overall_summary(Forum(spark, data_dir).post_scores())
     return write_csv_report(report, output or work_path(spark, "overall_sentiment"))
 
 
@@ -576,6 +583,21 @@ def vote_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     return Forum(spark, data_dir).users.select("_Id", ratio().alias("UpVotesToDownVotes"))
 
 
+def expert_report(scored: DataFrame, top: DataFrame, path: str) -> DataFrame:
+    """Sentiment of each top user's posts, written as a one-file CSV report.
+
+    ``scored`` has (_Id, _OwnerUserId) and the scores of current posts.
+    """
+    rows = scored.join(F.broadcast(top), F.col("_OwnerUserId") == F.col("UserId"))
+    report = rows.groupBy("UserId", "_DisplayName").agg(
+        *four_means(),
+        F.sum(F.when(F.col("compound") > 0.05, 1).otherwise(0)).cast("bigint").alias("total_positive"),
+        F.sum(F.when(F.col("compound") < -0.05, 1).otherwise(0)).cast("bigint").alias("total_negative"),
+        F.avg(ratio()).alias("UpVotesToDownVotes"),
+        F.count("_Id").alias("total_posts"))
+    return write_csv_report(report, path, [F.desc("average_negative"), F.asc("UserId")])
+
+
 def reputation_experts_report(spark: SparkSession, data_dir: str, output: str | None = None,
                               n_users: int = TOP_USERS) -> DataFrame:
     """Sentiment of the posts of the 100 highest-reputation users, written as a one-file CSV.
@@ -586,18 +608,12 @@ def reputation_experts_report(spark: SparkSession, data_dir: str, output: str |
     f = Forum(spark, data_dir)
     top = F.broadcast(top_users(f.users, n_users))
     ids = top.select(F.col("UserId").alias("_TopId"))
-    owned = f.posts.join(ids, F.col("_OwnerUserId") == F.col("_TopId"), "left_semi")
-    scores = f.post_scores(rows=owned)
-    rows = (f.current.select("_Id", "_OwnerUserId").join(top, F.col("_OwnerUserId") == F.col("UserId"))
-            .join(scores, "_Id"))
-    report = rows.groupBy("UserId", "_DisplayName").agg(
-        *four_means(),
-        F.sum(F.when(F.col("compound") > 0.05, 1).otherwise(0)).cast("bigint").alias("total_positive"),
-        F.sum(F.when(F.col("compound") < -0.05, 1).otherwise(0)).cast("bigint").alias("total_negative"),
-        F.avg(ratio()).alias("UpVotesToDownVotes"),
-        F.count("_Id").alias("total_posts"))
-    return write_csv_report(report, output or work_path(spark, "expert_sentiment"),
-                            [F.desc("average_negative"), F.asc("UserId")])
+    # Worked out once: who owns a post now, and in which version.
+    owned = stored(f.current.select("_Id", "_OwnerUserId", "_LastActivityDate")
+                   .join(ids, F.col("_OwnerUserId") == F.col("_TopId"), "left_semi"), "expert-posts")
+    rows = f.posts.join(ids, F.col("_OwnerUserId") == F.col("_TopId"), "left_semi")
+    scored = owned.select("_Id", "_OwnerUserId").join(f.post_scores(rows=rows, latest=owned), "_Id")
+    return expert_report(scored, top, output or work_path(spark, "expert_sentiment"))
 
 
 def user_sentiment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -717,7 +733,7 @@ def answer_speed_by_reputation_band(spark: SparkSession, data_dir: str) -> DataF
     rows = (first.select("_ParentId", "a._CreationDate", "a._OwnerUserId").join(asked, "_ParentId").join(users, "_OwnerUserId")
             .select(F.when(F.col("_Reputation") >= 1, F.length(F.col("_Reputation").cast("string")) - 1).otherwise(0).alias("band"),
                     ((seconds("_CreationDate") - seconds("asked")) / 3600).alias("hours")))
-    return rows.groupBy("band").agg(F.count(F.lit(1)).alias("questions"), F.median("hours").alias("median_hours"))
+    return exact_median(rows, "band", "hours").select("band", F.col("n").alias("questions"), F.col("median").alias("median_hours"))
 
 
 def comment_thread_depth(spark: SparkSession, data_dir: str) -> DataFrame:

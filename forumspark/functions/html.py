@@ -10,6 +10,7 @@ the empty string.
 
 from __future__ import annotations
 
+from functools import reduce
 from html.entities import html5
 
 from pyspark.sql import Column
@@ -25,6 +26,13 @@ _PIECES = r"&(?:#[0-9]+|#[xX][0-9a-fA-F]+|[A-Za-z][A-Za-z0-9]{0,31});|[^&]+|&"
 NAMED_ENTITIES = {name[:-1]: html5[name] for name in sorted(html5, key=len) if name.endswith(";")}
 
 
+# Characters 128 to 159 of Windows-1252; the five that it leaves open stay as they are.
+WINDOWS_1252 = "".join(bytes([b]).decode("cp1252", "ignore") or chr(b) for b in range(0x80, 0xA0))
+
+# The references that make up nearly all of a forum's text, looked up first.
+COMMON_ENTITIES = ["amp", "lt", "gt", "quot", "nbsp"]
+
+
 def _named_map() -> Column:
     body = ", ".join(f"'{name}', {_sql_text(text)}" for name, text in NAMED_ENTITIES.items())
     return F.expr(f"map({body})")
@@ -35,9 +43,11 @@ def _sql_text(v: str) -> str:
 
 
 def _codepoint_text(cp: Column) -> Column:
+    """The character of a numeric reference; 128 to 159 mean those of Windows-1252, where it has any."""
     valid = cp.between(1, 0x10FFFF) & ~cp.between(0xD800, 0xDFFF)
     as_text = F.decode(F.unhex(F.lpad(F.hex(cp), 8, "0")), "UTF-32")
-    return F.when(valid, as_text).otherwise(F.lit("\ufffd"))
+    return (F.when(cp.between(0x80, 0x9F), F.substring(F.lit(WINDOWS_1252), (cp - 0x7F).cast("int"), F.lit(1)))
+            .when(valid, as_text).otherwise(F.lit("\ufffd")))
 
 
 def _decode_piece(p: Column) -> Column:
@@ -45,7 +55,8 @@ def _decode_piece(p: Column) -> Column:
     is_ref = p.startswith("&") & p.endswith(";") & (F.length(p) > 2)
     dec = F.regexp_extract(name, r"^#0*([0-9]+)$", 1)
     hexa = F.regexp_extract(name, r"^#[xX]0*([0-9a-fA-F]+)$", 1)
-    named = F.element_at(_named_map(), name)
+    named = reduce(lambda c, n: c.when(name == n, NAMED_ENTITIES[n]), COMMON_ENTITIES[1:], F.when(name == COMMON_ENTITIES[0], NAMED_ENTITIES[COMMON_ENTITIES[0]]))
+    named = named.otherwise(F.element_at(_named_map(), name))
     return (F.when(~is_ref, p)
             .when(dec != "", _codepoint_text(F.when(F.length(dec) <= 7, dec).otherwise("0").cast("bigint")))
             .when(hexa != "", _codepoint_text(F.conv(F.when(F.length(hexa) <= 6, hexa).otherwise("0"), 16, 10).cast("bigint")))

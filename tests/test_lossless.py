@@ -79,3 +79,12 @@ def test_monthly_tone_averages_to_the_overall_tone(spark, sf001):
               .agg((F.sum(F.col("questions") * F.col("average_compound")) / F.sum("questions")).alias("mean")))
     overall = {r._Tags: r.average_compound for r in forum.question_sentiment_by_tag(spark, sf001).collect()}
     assert {r._Tags: pytest.approx(r.mean) for r in months.collect()} == overall
+
+
+def test_character_references_agree_with_the_html_standard(spark):
+    import html
+
+    from forumspark.functions.html import strip_html
+    texts = [f"a&#{n};b" for n in range(128, 160)] + ["&#x96;", "&amp;lt;&nbsp;&eacute;&quot;&gt;", "&unknown; &#150 x"]
+    got = [r.t for r in spark.createDataFrame(list(enumerate(texts)), "i int, x string").orderBy("i").select(strip_html("x").alias("t")).collect()]
+    assert got[:-1] == [html.unescape(t) for t in texts[:-1]]

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from forumspark.functions.html import strip_html
+from forumspark.operators import skew
 from forumspark.plans import common, community, scenarios
 from forumspark.plans.common import Forum
 
@@ -191,3 +192,48 @@ def test_one_scenario_by_number(spark, odd, tables, monkeypatch):
     assert {r._Tags: r["items"] for r in rows} == tables.counts
     with pytest.raises(ValueError):
         scenarios.run_scenarios(spark, odd, 6)
+
+
+# --------------------------------------------------------- threads and migration
+
+def test_tone_sequence(spark, odd, tables):
+    tone = lambda c: "positive" if tables.comment_compound[c._Id] > 0.05 else "negative" if tables.comment_compound[c._Id] < -0.05 else "neutral"
+    by_post = defaultdict(list)
+    for c in sorted(tables.comments.values(), key=lambda c: (c._CreationDate, c._Id)):
+        by_post[c._PostId].append(tone(c))
+    want = Counter(pair for tones in by_post.values() for pair in zip(tones, tones[1:]))
+    got = community.comment_tone_sequence(spark, odd).collect()
+    assert {(r.tone, r.next_tone): r.pairs for r in got} == want
+    assert all(near(r.share, r.pairs / sum(n for (a, _), n in want.items() if a == r.tone)) for r in got)
+
+
+def test_transcripts(spark, odd, tables, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 20)  # treat busy threads as hot
+    on = defaultdict(list)
+    for c in sorted(tables.comments.values(), key=lambda c: (c._CreationDate, c._Id)):
+        on[c._PostId].append(("comment", c._Id, c._UserId))
+    replies = defaultdict(list)
+    for a in sorted(tables.answers.values(), key=lambda a: (a._CreationDate, a._Id)):
+        replies[a._ParentId] += [("answer", a._Id, a._OwnerUserId), *on[a._Id]]
+    want = {}
+    for i, q in tables.questions.items():
+        want |= {(i, n): e for n, e in enumerate([("question", i, q._OwnerUserId), *on[i], *replies[i]], 1)}
+    got = community.thread_transcripts(spark, odd)
+    rows = got.collect()
+    assert {(r.QuestionId, r.position): (r.kind, r._Id, r.UserId) for r in rows} == want and len(rows) == len(want)
+    f = Forum(spark, odd)
+    bodies, texts = ({r[0]: r[1] for r in df.collect()} for df in (f.current.select("_Id", "_Body"), f.comments.select("_Id", "_Text")))
+    assert all(r.text == (texts if r.kind == "comment" else bodies)[r._Id] for r in rows)
+
+
+def test_technology_migration(spark, odd, tables):
+    uses = defaultdict(Counter)
+    for p in tables.posts.values():
+        question = {1: p._Id, 2: p._ParentId}.get(p._PostTypeId)
+        if p._OwnerUserId is not None:
+            uses[p._OwnerUserId, p._CreationDate.year].update(tables.top_tags(question))
+    main = {k: min(c, key=lambda t: (-c[t], t)) for k, c in uses.items() if c}
+    want = Counter((year, main[user, year - 1], tag) for (user, year), tag in main.items() if (user, year - 1) in main)
+    got = community.technology_migration(spark, odd).collect()
+    assert {(r.year, r.from_tag, r.to_tag): r.users for r in got} == want
+    assert all(near(r.share, r.users / sum(n for (y, a, _), n in want.items() if (y, a) == (r.year, r.from_tag))) for r in got)

@@ -114,3 +114,20 @@ def test_with_sentiment_keeps_rows_and_scores_each_key_once(spark):
     out = with_sentiment(df, "id", "body", lex).collect()
     assert len(out) == 3 and out[0].asDict().keys() >= {"id", "tag", "body", "compound", "overall_is_positive"}
     assert {r.compound for r in out if r.id == 1} == {0.4404} and [r.compound for r in out if r.id == 2] == [0.0]
+
+
+def test_history_holds_each_version_once(spark, odd, tmp_path):
+    names = [f.split()[0] for f in xml_dump.POSTS_SCHEMA.split(", ")]
+    stored = {}
+    for r in spark.read.parquet(os.path.join(odd, "posts.parquet")).select(*names).collect():
+        stored[r._Id, r._LastActivityDate] = tuple(r)
+    dumps = ingest.dump_rows(spark.read.parquet(os.path.join(odd, "dump_lines.parquet")), "posts").collect()
+    newer = {(r._Id, r._LastActivityDate): tuple(r[n] for n in names) for r in sorted(dumps, key=lambda r: (r.dump_name, r.line_no)) if r._Id is not None and r._LastActivityDate}
+    want = newer | stored
+    for _ in range(2):
+        rows = ingest.posts_history(spark, odd, str(tmp_path)).collect()
+        assert {(r._Id, r._LastActivityDate): tuple(r)[:-1] for r in rows} == want and len(rows) == len(want)
+    later = {}
+    for i, at in sorted(want, reverse=True):
+        later[i, at] = next((b for a, b in reversed(list(later)) if a == i), None) if later and next(reversed(later))[0] == i else None
+    assert {(r._Id, r._LastActivityDate): r.valid_to for r in rows} == later

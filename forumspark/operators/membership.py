@@ -19,7 +19,8 @@ def keep_likely(rows: DataFrame, key: str, ids: DataFrame) -> DataFrame:
     the wanted ones ever goes.  An exact join must follow.
     """
     ids = ids.select(F.xxhash64(ids.columns[0]).alias("_hash"))
-    bitmaps = min(MAX_BITMAPS, ids.distinct().count() * BITS_PER_ID // BITMAP_BITS + 1)
+    count = ids.agg(F.approx_count_distinct("_hash")).first()[0]
+    bitmaps = min(MAX_BITMAPS, count * BITS_PER_ID // BITMAP_BITS + 1)
     bucket = lambda h: F.pmod(h, F.lit(bitmaps)).cast("int")
     bit = lambda h: F.shiftrightunsigned(h, 49)
     table = ids.groupBy(bucket(F.col("_hash")).alias("_bucket")).agg(F.bitmap_construct_agg(bit(F.col("_hash"))).alias("_bits"))

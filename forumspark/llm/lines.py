@@ -34,6 +34,8 @@ MAX_KEYS = 4_000_000
 MAX_BYTES = 32 << 20
 # Characters hashed in one go; this many stay in a processor's cache.
 HASHED_CHARS = 1 << 16
+# Texts held as Python strings at a time.
+TEXTS = 64
 
 
 def within(a: str, b: str, edits: int) -> bool:
@@ -125,6 +127,10 @@ def _signed(number: int) -> int:
     return number - (1 << 64) if number >> 63 else number
 
 
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(start, TEXTS) for batch in batches for start in range(0, batch.num_rows, TEXTS))
+
+
 def _lines(batch: pa.RecordBatch, least: int) -> Iterator[tuple[int | None, int, str, int]]:
     """(doc_id, number, line, key) of all lines that are long enough."""
     from xxhash import xxh3_64_intdigest
@@ -137,7 +143,7 @@ def _lines(batch: pa.RecordBatch, least: int) -> Iterator[tuple[int | None, int,
 def _places(shortest: int, least: int):
     """The place of every line of ``shortest`` characters or more; ``long`` marks those of ``least``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _pieces(batches):
             rows = [(doc, number, key, len(line) >= least) for doc, number, line, key in _lines(batch, shortest)]
             columns = list(zip(*rows)) or [(), (), (), ()]
             types = pa.int64(), pa.int32(), pa.int64(), pa.bool_()
@@ -158,8 +164,11 @@ def _keyed(keys_of, edits: int, least: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            part, chars = {}, 0
-            for key, line in {key: line for _, _, line, key in _lines(batch, least)}.items():
+            part, chars, seen = {}, 0, set()
+            for _, _, line, key in (row for piece in _pieces([batch]) for row in _lines(piece, least)):
+                if key in seen:
+                    continue
+                seen.add(key)
                 part[key] = line
                 chars += len(line)
                 if chars >= HASHED_CHARS:
@@ -172,7 +181,7 @@ def _keyed(keys_of, edits: int, least: int):
 
 def _texts(least: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _pieces(batches):
             found = {key: line for _, _, line, key in _lines(batch, least)}
             yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.int64()), pa.array(found.values(), pa.string())], ["line", "text"])
     return run
@@ -245,8 +254,11 @@ def frequent_lines(docs: DataFrame, edits: int = EDITS, least: int = LEAST_CHARS
 
 def text_without(text: str, removed: str) -> Column:
     """The text in column ``text`` without the line numbers in column ``removed``; unchanged where that is null."""
-    kept = F.filter(F.split(text, "\n"), lambda x, i: ~F.array_contains(removed, i))
-    return F.when(F.col(removed).isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))
+    # As a lambda's variable the split text is made once, not once per line.
+    parts = F.array(F.struct(F.split(text, "\n").alias("lines"), F.col(removed).alias("gone")))
+    numbers = lambda p: F.array_except(F.sequence(F.lit(0), F.size(p["lines"]) - 1), p["gone"])
+    kept = F.transform(parts, lambda p: F.array_join(F.transform(numbers(p), lambda i: F.get(p["lines"], i)), "\n"))
+    return F.when(F.col(removed).isNull(), F.col(text)).otherwise(kept[0])
 
 
 def remove_repeated_lines(docs: DataFrame, edits: int = EDITS, least: int = LEAST_CHARS, places: int = PLACES) -> DataFrame:

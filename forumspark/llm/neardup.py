@@ -71,32 +71,33 @@ def signature(shingles: np.ndarray) -> bytes:
         return ((low * _MIX) >> np.uint64(48)).astype(">u2").tobytes()
 
 
-def _texts(batch: pa.RecordBatch) -> list[bytes | None]:
-    return batch.column(1).cast(pa.binary()).to_pylist()
+def _texts(batches: Iterator[pa.RecordBatch], rows: int = 64) -> Iterator[tuple[pa.RecordBatch, list[bytes | None]]]:
+    """Pieces of the batches, small enough that long texts and their sets fit in memory."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            piece = batch.slice(start, rows)
+            yield piece, piece.column(1).cast(pa.binary()).to_pylist()
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     from xxhash import xxh3_128_digest
-    for batch in batches:
-        # One set at a time: those of a whole batch of long texts would not fit.
+    for batch, texts in _texts(batches):
+        # One set at a time: those of many long texts would not fit.
         rows = []
-        for text in _texts(batch):
+        for text in texts:
             shingles = shingle_hashes(text)
             rows.append((len(shingles), *((xxh3_128_digest(shingles.tobytes()), signature(shingles)) if len(shingles) else (None, None))))
-        sizes, keys, signatures = zip(*rows) if rows else ((), (), ())
+        sizes, keys, signatures = zip(*rows)
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(signatures, pa.binary())],
             ["doc_id", "n_shingles", "set_key", "signature"])
 
 
 def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, batch.num_rows, 500):
-            part = batch.slice(start, 500)
-            sets = [shingle_hashes(t).view(np.int64) for t in _texts(part)]
-            ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.ListArray.from_arrays(ends, np.concatenate(sets))], ["id", "shingles"])
+    for batch, texts in _texts(batches):
+        sets = [shingle_hashes(t).view(np.int64) for t in texts]
+        ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(ends, np.concatenate(sets))], ["id", "shingles"])
 
 
 def prefix_neighbours(keys: np.ndarray, region: int = REGION) -> tuple[np.ndarray, np.ndarray]:

@@ -174,3 +174,15 @@ def test_url_rules_and_standing(spark):
     assert [(got[i].host, got[i].path, got[i].rule, got[i].verdict) for i in (0, 1, 2, 4, 5, 6)] == [
         ("a.example.com", "/en/x", "example.com/en/", "block"), ("www.example.com", "/en/", "www.example.com/en/", "allow"),
         ("x.net", "/es/1", "net/es/", "block"), ("", "", None, "allow"), ("", "", None, "allow"), ("com", "", None, "allow")]
+
+
+def test_many_removed_lines_of_one_long_text_take_linear_time(spark):
+    import time
+
+    from pyspark.sql import functions as F
+    n = 400_000
+    text = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(n)), lambda i: F.concat(F.lit("line "), i.cast("string"))), "\n")
+    long = spark.range(1).select(text.alias("text"), F.sequence(F.lit(0), F.lit(n - 1), F.lit(2)).alias("removed"))
+    start = time.time()
+    kept = long.select(lines.text_without("text", "removed").alias("kept")).first().kept.split("\n")
+    assert kept == [f"line {i}" for i in range(2, n + 1, 2)] and time.time() - start < 30

@@ -21,6 +21,7 @@ from pyspark.sql.column import Column
 
 from forumspark.operators.broadcast import broadcast_if_small
 from forumspark.operators.graph import connected_components
+from forumspark.operators.membership import keep_likely
 from forumspark.sources.tables import read_table, stored
 
 EDITS = 2
@@ -110,7 +111,8 @@ def probe_keys(lines: LineHashes, edits: int) -> Iterator[tuple[np.ndarray, np.n
     """(line numbers, keys) under which lines of this length or up to ``edits`` shorter may be indexed.
 
     Edits before a segment shift it, and those behind it bound the shift from
-    the other side, so few starts are possible.
+    the other side, so few starts are possible.  The line's own segments are left
+    out: the index has them already.
     """
     every, parts = np.arange(len(lines.lengths)), edits + 1
     for more in range(parts):
@@ -118,6 +120,8 @@ def probe_keys(lines: LineHashes, edits: int) -> Iterator[tuple[np.ndarray, np.n
         for i in range(parts):
             a, b = i * length // parts, (i + 1) * length // parts
             for shift in range(max(-i, more - edits + i), min(i, more + edits - i) + 1):
+                if not more and not shift:
+                    continue
                 fits = (length >= 0) & (a + shift >= 0) & (b + shift <= lines.lengths)
                 found = lines.keys(np.where(fits, a + shift, 0), np.where(fits, b - a, 0), length, i)
                 yield every[fits], found[fits]
@@ -199,8 +203,9 @@ def linked_lines(docs: DataFrame, edits: int = EDITS, least: int = LEAST_CHARS)
     """Pairs (a, b) of keys of different lines within ``edits`` of each other, a < b."""
     docs = docs.select("doc_id", "text")
     least = max(least, edits + 1)
-    index = docs.mapInArrow(_keyed(index_keys, edits, least), KEYED).distinct()
-    probe = docs.mapInArrow(_keyed(probe_keys, edits, least), KEYED)
+    index = stored(docs.mapInArrow(_keyed(index_keys, edits, least), KEYED).distinct(), "line-index")
+    # Most substrings stand in no index: those rows end where they are made.
+    probe = index.union(keep_likely(docs.mapInArrow(_keyed(probe_keys, edits, least), KEYED), "key", index.select("key")))
     flips = F.bit_count(F.col("sketch").bitwiseXOR(F.col("other_sketch")))
     pairs = stored(index.withColumnsRenamed({"line": "other", "sketch": "other_sketch"}).join(probe, "key")
                    .where((F.col("line") != F.col("other")) & (flips <= 4 * edits))

@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter
 
+from xxhash import xxh3_64_intdigest
+
 from forumspark.llm import contamination, lines, neardup, passages, sharding, url_filter
 
 
@@ -186,3 +188,27 @@ def test_many_removed_lines_of_one_long_text_take_linear_time(spark):
     start = time.time()
     kept = long.select(lines.text_without("text", "removed").alias("kept")).first().kept.split("\n")
     assert kept == [f"line {i}" for i in range(2, n + 1, 2)] and time.time() - start < 30
+
+
+def test_linked_lines_match_all_pairs(corpus):
+    rng = random.Random(5)
+    every = [prose(i, 8) for i in range(30)] + ["a" * 25, "a" * 26, "ab" * 13]
+    for base in every[:20]:
+        line = base
+        for _ in range(4):
+            at, new = rng.randrange(len(line)), rng.choice("abcxyz ")
+            line = rng.choice([line[:at] + line[at + 1:], line[:at] + new + line[at:], line[:at] + new + line[at + 1:]])
+            every.append(line)
+    every = list(dict.fromkeys(x for x in every if len(x) >= lines.LEAST_CHARS))
+
+    def apart(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        return row[-1]
+    want = {frozenset((a, b)) for i, a in enumerate(every) for b in every[:i] if apart(a, b) <= lines.EDITS}
+    name = {lines._signed(xxh3_64_intdigest(x)): x for x in every}
+    docs = corpus(["\n".join(every[i::7]) for i in range(7)] + [None, "", "short"])
+    assert {frozenset((name[r.a], name[r.b])) for r in lines.linked_lines(docs).collect()} == want and len(want) > 40

@@ -230,18 +230,17 @@ def _classified(docs: DataFrame, edits: int, least: int, shortest: int) -> tuple
         "line", "long", "n", "first", F.coalesce("links", F.lit(0)).alias("links"), F.coalesce("component", "line").alias("class")), "line-counts")
 
 
-def _small(of_documents: DataFrame, numbers: str, width: int = 4) -> DataFrame:
-    """Marked for broadcast when small enough, at ``width`` bytes an entry; else the texts are shuffled to it."""
-    rows, count = of_documents.agg(F.count("*"), F.coalesce(F.sum(F.size(numbers)), F.lit(0))).first()
-    return F.broadcast(of_documents) if 48 * rows + width * count <= MAX_BYTES else of_documents
+def _small(of_documents: DataFrame) -> DataFrame:
+    """Marked for broadcast when small enough, at 4 bytes a line number; else the texts are shuffled to it."""
+    rows, count = of_documents.agg(F.count("*"), F.coalesce(F.sum(F.size("removed")), F.lit(0))).first()
+    return F.broadcast(of_documents) if 48 * rows + 4 * count <= MAX_BYTES else of_documents
 
 
 def _removed(found: DataFrame, each: DataFrame, places: int) -> DataFrame:
     frequent = each.where("long").groupBy("class").agg(F.sum("n").alias("n"), F.min("first").alias("first")).where(F.col("n") > places)
     frequent = stored(each.where("long").select("line", "class").join(frequent, "class").select("line", "first"), "frequent-lines")
-    removed = stored(found.join(frequent, "line").where(~F.struct("doc_id", "number").eqNullSafe(F.col("first")))
+    return stored(found.join(frequent, "line").where(~F.struct("doc_id", "number").eqNullSafe(F.col("first")))
                      .groupBy(F.col("doc_id").alias("of")).agg(F.sort_array(F.collect_set("number")).alias("removed")), "removed-lines")
-    return _small(removed, "removed")
 
 
 def frequent_lines(docs: DataFrame, edits: int = EDITS, least: int = LEAST_CHARS, places: int = PLACES) -> DataFrame:
@@ -254,7 +253,7 @@ def frequent_lines(docs: DataFrame, edits: int = EDITS, least: int = LEAST_CHARS
     doc_id are counted one by one and share their line numbers.
     """
     least = max(least, edits + 1)
-    return _removed(*_classified(docs, edits, least, least), places)
+    return _small(_removed(*_classified(docs, edits, least, least), places))
 
 
 def text_without(text: str, removed: str) -> Column:
@@ -284,8 +283,9 @@ def remove_repeated_lines(docs: DataFrame, edits: int = EDITS, least: int = LEAS
     item = F.struct("number", "class", "links")
     classes = stored(found.join(repeated, "line").groupBy(F.col("doc_id").alias("in")).agg(F.sort_array(F.collect_set(item)).alias("found")), "document-classes")
     none, no_class = F.array().cast("array<int>"), F.array().cast("array<struct<number:int,class:bigint>>")
-    return (docs.select("doc_id", "text").join(removed, F.col("doc_id").eqNullSafe(F.col("of")), "left")
-            .join(_small(classes, "found", 40), F.col("doc_id").eqNullSafe(F.col("in")), "left")
+    # The lists of classes grow with the texts: both sides meet by document, at every size alike.
+    return (docs.select("doc_id", "text").join(removed.hint("merge"), F.col("doc_id").eqNullSafe(F.col("of")), "left")
+            .join(classes.hint("merge"), F.col("doc_id").eqNullSafe(F.col("in")), "left")
             .select("doc_id", F.when(F.col("text").isNull(), 0).otherwise(F.size(F.split("text", "\n"))).alias("n_lines"),
                     F.coalesce("removed", none).alias("removed"), text_without("text", "removed").alias("kept_text"),
                     F.coalesce(F.transform("found", lambda x: F.struct(x["number"].alias("number"), x["class"].alias("class"))), no_class).alias("classes"),

@@ -113,3 +113,41 @@ def test_base_spans_match_the_plain_patterns(corpus):
         want = sorted((m.start(), rank, m.end(), kind) for rank, (kind, p) in enumerate(FORMATS.items(), 1)
                       for m in re.finditer(p, text or "") if passes(kind, m[0]))
         assert [(s.start, s.rank, s.end, s.kind) for s in got[i] if s.base] == want
+
+
+def test_disguised_personal_data_is_found_and_lookalikes_are_not(spark):
+    """Recall per kind on disguised values, beside dates, order numbers and lists; all numbers and names are made up."""
+    rng = random.Random(7)
+    digits = lambda n: "".join(rng.choice("0123456789") for _ in range(n))
+
+    def card():
+        number = "4" + digits(14)
+        return next(number + d for d in "0123456789" if passes("card", number + d))
+
+    def disguised(kind):
+        if kind == "email":
+            name, host = rng.choice(["jane.doe", "info", "k_lee99"]), rng.choice(["mail3.example", "post", "web-shop"])
+            return rng.choice([f"{name} [at] {host} [dot] com", f"{name} (at) {host} (dot) org", f"{name} at {host} dot net"])
+        if kind == "ip":
+            return rng.choice([" . ", "[.]"]).join(str(rng.randrange(256)) for _ in range(4))
+        if kind == "card":
+            number = card()
+            return rng.choice("._/").join(number[i:i + 4] for i in range(0, 16, 4))
+        return rng.choice([f"{digits(3)}-{digits(3)}-{digits(4)}", f"00 44 20 {digits(4)} {digits(4)}", f"020 {digits(4)} {digits(4)}", f"({digits(3)}) {digits(3)}-{digits(4)}"])
+
+    known = [f"{prose(i, 6)} {v} {prose(-i, 5)}" for i in range(60)
+             for v in (f"a{i}@mail.example", f"10.{i}.7.{i + 90}", card(), f"+1 ({digits(3)}) {digits(3)}-{digits(4)}")]
+    hidden = [(kind, disguised(kind)) for kind in personal_data.KINDS for _ in range(50)]
+    other = ["2024-03-11 14:30", "11.03.2024 09:15", "order 12345-67890", "isbn 978-3-16-148410-0", "pages 1, 2, 3, 4", "we met at example.com"]
+    texts = known + [f"{prose(i, 5)} {value} {prose(i, 4)}" for i, (_, value) in enumerate(hidden)] + [f"{prose(i, 5)} {v} {prose(i, 4)}" for i, v in enumerate(other)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: [(s.kind, texts[r.doc_id][s.start:s.end]) for s in r.spans] for r in personal_data.find_personal_data(docs).collect()}
+    for kind in personal_data.KINDS:
+        found = [(kind, value) in got[len(known) + i] for i, (k, value) in enumerate(hidden) if k == kind]
+        assert sum(found) >= 0.9 * len(found), (kind, [v for f, (k, v) in zip(found, [h for h in hidden if h[0] == kind]) if not f])
+    assert [got[len(known) + len(hidden) + i] for i in range(len(other))] == [[]] * len(other)
+
+
+def test_no_documents_and_no_numbers_give_no_personal_data(corpus):
+    assert personal_data.find_personal_data(corpus(["x"]).limit(0)).isEmpty()
+    assert [r.spans for r in personal_data.find_personal_data(corpus(["only words", None])).collect()] == [[], []]

@@ -2,8 +2,10 @@
 
 A window is 20 consecutive words.  Every window contains an anchor phrase that
 its own words choose, so a window can recur only where its anchor does.  Anchors
-are counted first, and only windows with a recurring one are compared exactly,
-by hash.  The words of a window seen earlier are taken out.
+are counted first, and only windows with a recurring one are compared, by two
+hashes of 96 bits in all: among 10^13 windows, chance makes two different ones
+equal about once in a thousand corpora.  The words of a window seen earlier are
+taken out.
 """
 
 from __future__ import annotations
@@ -46,6 +48,11 @@ def _anchors(each: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return grams, np.lib.stride_tricks.sliding_window_view(grams, span).argmin(axis=1) + np.arange(len(each) - WINDOW + 1)
 
 
+def _checks(each: np.ndarray) -> np.ndarray:
+    """A further 32-bit hash of every window, which is equal by chance independently of the first."""
+    return (_grams(~each, WINDOW) >> np.uint64(32)).astype(np.uint32).view(np.int32)
+
+
 def _words(batch: pa.RecordBatch) -> Iterator[tuple[int | None, list[bytes]]]:
     for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist()):
         yield doc, (text or b"").split()
@@ -88,10 +95,11 @@ def _in_map(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 
 def _window_rows(anchors):
-    """Windows with a recurring anchor: (hash, doc_id, start); the hash is null for a repeat in its own document."""
+    """Windows with a recurring anchor: (hash, check, doc_id, start); the hash is null for a repeat in its own document."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             hashes, docs, starts, again = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0, bool)]
+            checks = [np.empty(0, np.int32)]
             for doc, each in _hashed(batch):
                 grams, at = _anchors(each)
                 start = np.flatnonzero(_in_map(anchors.value, grams)[at])
@@ -99,12 +107,13 @@ def _window_rows(anchors):
                 repeat = np.ones(len(found), bool)
                 repeat[np.unique(found, return_index=True)[1]] = False
                 hashes.append(found)
+                checks.append(_checks(each)[start])
                 docs.append(np.full(len(found), NO_ID if doc is None else doc))
                 starts.append(start)
                 again.append(repeat)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(hashes).view(np.int64), mask=np.concatenate(again)), pa.array(np.concatenate(docs)),
-                 pa.array(np.concatenate(starts).astype(np.int32))], ["hash", "doc_id", "start"])
+                [pa.array(np.concatenate(hashes).view(np.int64), mask=np.concatenate(again)), pa.array(np.concatenate(checks)),
+                 pa.array(np.concatenate(docs)), pa.array(np.concatenate(starts).astype(np.int32))], ["hash", "check", "doc_id", "start"])
     return run
 
 
@@ -134,6 +143,16 @@ def _strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["doc_id", "n_words", "n_removed", "kept_text"])
 
 
+def later_windows(windows: DataFrame, map_bits: int = MAP_BITS) -> DataFrame:
+    """The windows (doc_id, start) whose hash and check also stand in a document with a smaller doc_id, or that repeat in their own."""
+    known = windows.where("hash is not null")
+    first = stored(known.groupBy("hash", "check").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+                   .where("first != last").select("hash", "check", "first"), "first-windows")
+    likely = known.mapInArrow(_likely(windows.sparkSession.sparkContext.broadcast(_hash_map(first, map_bits))), windows.schema)
+    later = likely.join(first, ["hash", "check"]).where("doc_id != first").select("doc_id", "start")
+    return later.union(windows.where("hash is null").select("doc_id", "start"))
+
+
 def remove_repeated_passages(docs: DataFrame, map_bits: int = MAP_BITS) -> DataFrame:
     """Documents without the words of windows seen earlier: (doc_id, n_words, n_removed, kept_text).
 
@@ -141,7 +160,7 @@ def remove_repeated_passages(docs: DataFrame, map_bits: int = MAP_BITS) -> DataF
     seen earlier when the same 20 words start in a document with a smaller
     doc_id or further ahead in the same one, judged on the texts as given.
     ``kept_text`` joins the remaining words by one space.  A null text has no
-    words, and fewer than 20 words hold no window.  A null doc_id comes before
+    words, and fewer than 20 words hold no window; an empty table gives none.  A null doc_id comes before
     all others.  Rows that repeat a doc_id count as one document: they keep what
     they share and lose the words at the same places.  Further columns are not
     read.
@@ -150,12 +169,8 @@ def remove_repeated_passages(docs: DataFrame, map_bits: int = MAP_BITS) -> DataF
     sc = docs.sparkSession.sparkContext
     recurring = docs.mapInArrow(_anchor_rows, "hash long").groupBy("hash").count().where("count > 1")
     anchors = sc.broadcast(_hash_map(recurring, map_bits))
-    windows = stored(docs.mapInArrow(_window_rows(anchors), "hash long, doc_id long, start int"), "passage-windows")
-    first = stored(windows.where("hash is not null").groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-                   .where("first != last").select("hash", "first"), "first-windows")
-    likely = windows.where("hash is not null").mapInArrow(_likely(sc.broadcast(_hash_map(first, map_bits))), windows.schema)
-    later = likely.join(first, "hash").where("doc_id != first").select("doc_id", "start")
-    gone = stored(later.union(windows.where("hash is null").select("doc_id", "start"))
+    windows = stored(docs.mapInArrow(_window_rows(anchors), "hash long, check int, doc_id long, start int"), "passage-windows")
+    gone = stored(later_windows(windows, map_bits)
                   .groupBy(F.col("doc_id").alias("of")).agg(F.collect_set("start").alias("starts")), "repeated-starts")
     return (docs.join(gone, F.coalesce("doc_id", F.lit(NO_ID)) == F.col("of"), "left").select("doc_id", "text", "starts")
             .mapInArrow(_strip, "doc_id long, n_words long, n_removed long, kept_text string"))

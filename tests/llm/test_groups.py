@@ -168,6 +168,44 @@ def test_shards_are_even_and_keep_equal_texts_together(corpus):
     assert sum(len(p) > 1 for p in places.values()) <= 7
 
 
+def test_windows_that_share_one_hash_by_chance_stay(spark):
+    rows = [(7, 1, 1, 0), (7, 2, 2, 0), (7, 1, 3, 5), (8, 4, 4, 0), (9, 4, 5, 0), (None, 0, 6, 3)]
+    windows = spark.createDataFrame(rows, "hash long, check int, doc_id long, start int")
+    assert sorted(tuple(r) for r in passages.later_windows(windows).collect()) == [(3, 5), (6, 3)]
+
+
+def test_distrust_blocks_hosts_that_link_to_blocked_ones_only(spark):
+    """Made-up hosts: one links to a blocked host, one to a trusted one, and both lie under the same public suffix."""
+    link = '<a href="http://{}/p">x</a>'.format
+    pages = [("http://spam.info/p", None), ("http://farm.co.uk/1", link("spam.info")), ("http://shop.co.uk/1", link("good.com")), ("http://good.com/p", None),
+             ("http://alone.co.uk/1", None), *[(f"http://site{i}.org/1", None) for i in range(20)]]
+    pages = spark.createDataFrame([(i, u, h) for i, (u, h) in enumerate(pages * 2)], "page_id long, url string, html string")
+    got = url_filter.judge_pages(pages, url_filter.RULES | {("spam.info", "/p"): "block"}).collect()
+    assert len(got) == len({r.host for r in got}) * 2 and {r.host for r in got if r.verdict == "block"} == {"spam.info", "farm.co.uk"}
+    assert url_filter.judge_pages(pages.limit(0)).isEmpty()
+
+
+def test_host_verdicts_match_a_dense_solution(spark):
+    import numpy as np
+    rng, n = random.Random(11), 40
+    links = {(k, rng.randrange(n), rng.randrange(n)): float(rng.randint(1, 4)) for k in ("allow", "block") for _ in range(90)}
+    seeds = {"allow": [1, 2, 3, 4], "block": [5, 6]}
+    want = {}
+    for kind, hosts in seeds.items():
+        moves, start = np.zeros((n, n)), np.zeros(n)
+        for (k, a, b), w in links.items():
+            moves[b, a] += w * (k == kind)
+        moves /= np.maximum(moves.sum(axis=0), 1e-300)
+        start[hosts] = 1 / len(hosts)
+        want[kind] = np.linalg.solve(np.eye(n) - url_filter.FOLLOW * moves, (1 - url_filter.FOLLOW) * start)
+    got = url_filter.host_standing(
+        spark.createDataFrame([(k, str(h), 1 / len(hosts)) for k, hosts in seeds.items() for h in hosts], "kind string, host string, score double"),
+        spark.createDataFrame([(k, str(a), str(b), w) for (k, a, b), w in links.items()], "kind string, src string, dst string, weight double"),
+        spark.createDataFrame([(str(i), 1 / n) for i in range(n)], "host string, share double")).collect()
+    blocked = {int(r.host) for r in got if r.blocked}
+    assert blocked == {i for i in range(n) if want["block"][i] > want["allow"][i] + 1 / n} and 0 < len(blocked) < n
+
+
 def test_url_rules_and_standing(spark):
     urls = ["http://A.Example.com/en/x?y", "https://www.example.com/en/#a", "http://x.net/es/1", "http://x.net/de/1", "no scheme", None, "ftp://com", "http://bad.org/1"]
     pages = spark.createDataFrame([(i, u, '<a href="http://spam.info/p">s</a>') for i, u in enumerate(urls)] + [(20, "http://spam.info/q", None)], "page_id long, url string, html string")

@@ -39,3 +39,9 @@ def sf001():
 @pytest.fixture(scope="session")
 def odd():
     return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture(scope="session")
+def tables(spark, odd):
+    from tests.forum_tables import Tables
+    return Tables(spark, odd)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from forumspark.operators import tags as tag_ops
 from forumspark.operators.sentiment import score_text
 from forumspark.operators.versions import current_posts, distinct_comments, latest_versions
-from forumspark.sources.tables import read_table
+from forumspark.sources.tables import read_table, stored
 
 TOP_TAGS = 20
 
@@ -21,9 +21,10 @@ class Forum:
     current version is chosen by key, so post bodies never cross the network.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, facts: DataFrame | None = None):
         self.spark = spark
         self.data_dir = data_dir
+        self._facts = facts
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
@@ -34,7 +35,16 @@ class Forum:
 
     @property
     def current(self) -> DataFrame:
-        return current_posts(self.posts)
+        return current_posts(self.posts) if self._facts is None else self._facts
+
+    def with_facts(self, *columns: str) -> Forum:
+        """The same forum with the given short columns of its current posts written once.
+
+        For analyses that use them several times: each use then reads a narrow
+        table instead of choosing the versions of all posts again.
+        """
+        facts = self.current.select("_Id", "_LastActivityDate", *columns)
+        return Forum(self.spark, self.data_dir, stored(facts, "post-facts"))
 
     @property
     def comments(self) -> DataFrame:
@@ -63,8 +73,9 @@ class Forum:
         raw = self.posts if rows is None else rows
         if where is not None:
             raw = raw.where(where)
-        return score_text(raw, "_Id", "_Body", self.lexicon,
-                          version="_LastActivityDate", latest=latest_versions(self.posts) if latest is None else latest)
+        if latest is None:
+            latest = latest_versions(self.posts) if self._facts is None else self._facts
+        return score_text(raw, "_Id", "_Body", self.lexicon, version="_LastActivityDate", latest=latest)
 
     def comment_scores(self, comments: DataFrame | None = None) -> DataFrame:
         """Scores of comment texts: ``_Id`` and the four scores."""

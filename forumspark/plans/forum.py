@@ -25,6 +25,8 @@ from forumspark.sources.tables import stored, write_csv_report, write_parquet
 EXPERTS_PER_TAG = 50
 TOP_USERS = 100
 TRIAL_ROWS = 1200
+# What links answers to answerers, questions and tags.
+THREAD_FACTS = ["_PostTypeId", "_ParentId", "_OwnerUserId", "_Tags"]
 
 
 # ---------------------------------------------------------------- versions
@@ -315,7 +317,7 @@ def question_sentiment_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def answer_sentiment_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean sentiment of answer bodies per top tag, an answer taking its question's tags."""
-    rows = _answer_tag_sums(Forum(spark, data_dir), by_owner=False)
+    rows = _answer_tag_sums(Forum(spark, data_dir).with_facts(*THREAD_FACTS), by_owner=False)
     return rows.groupBy("_Tags").agg(*_means_from_sums())
 
 
@@ -349,7 +351,7 @@ def answer_comment_sentiment_by_tag(spark: SparkSession, data_dir: str) -> DataF
     Sums per answer are rolled up to the answer's question through a join on
     the answer's own id, then meet the question's tag rows once per question.
     """
-    f = Forum(spark, data_dir)
+    f = Forum(spark, data_dir).with_facts(*THREAD_FACTS)
     cur = f.current
     answers = cur.where(F.col("_PostTypeId") == 2).select(F.col("_Id").alias("_AId"), "_ParentId")
     per_question = _resum(_comment_sums_per_post(f).join(answers, F.col("_PostId") == F.col("_AId")), "_ParentId")
@@ -537,6 +539,7 @@ def _top_answerers(f: Forum) -> DataFrame:
 
 
 def _tag_experts(f: Forum) -> DataFrame:
+    f = f.with_facts(*THREAD_FACTS)
     # The ranking needs counts only, so the few experts are found before any text is scored.
     best = F.broadcast(stored(_top_answerers(f).select("_Tags", "_OwnerUserId"), "tag-answerers"))
     top = _answerer_sums(f, best.select("_OwnerUserId").distinct()).join(best, ["_Tags", "_OwnerUserId"], "left_semi")

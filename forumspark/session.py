@@ -12,9 +12,12 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def build_session(app_name: str = "forumspark", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, scoring_partitions: int | None = None) -> SparkSession:
     """Return a session with the settings the analyses are tuned for.
 
+    ``scoring_partitions`` spreads the scoring of texts over that many tasks; it
+    helps where a few small files, which Spark reads in one task each, hold them all.
+
     Adaptive execution re-plans joins and coalesces small shuffle partitions at
     run time; skew-join splitting keeps a hot key from becoming one straggler.
     """
@@ -29,6 +32,8 @@ def build_session(app_name: str = "forumspark", master: str | None = None,
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if scoring_partitions:
+        builder = builder.config("forumspark.scoring.partitions", str(scoring_partitions))
     return builder.getOrCreate()
 
 

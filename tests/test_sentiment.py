@@ -107,6 +107,14 @@ def test_scores_depend_only_on_text(spark, lexicon):
     assert len(got) == 3 and got[1] == got[2]
 
 
+def test_scoring_makes_no_row_per_word(spark, lexicon):
+    # The work per text then stays in its own row, however many of its words are in the lexicon.
+    docs = spark.createDataFrame([(1, "good bad " * 1000)], "id long, body string")
+    scored = score_text(docs, "id", "body", lexicon)
+    assert "Generate" not in scored._jdf.queryExecution().optimizedPlan().toString()
+    assert scored.count() == 1
+
+
 def test_score_properties(spark, sf001):
     raw = spark.read.parquet(os.path.join(sf001, "post_comments.parquet"))
     lex_df = spark.read.parquet(os.path.join(sf001, "lexicon.parquet"))

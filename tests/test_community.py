@@ -56,6 +56,14 @@ def test_question_routing(spark, odd, tables):
     assert {(r._Id, r.UserId): (r.rank, r.fit) for r in community.open_question_routing(spark, odd).collect()} == want
 
 
+def test_more_open_questions_are_routed_by_more_tasks(spark, odd, monkeypatch):
+    usual = {tuple(r) for r in community.open_question_routing(spark, odd).collect()}
+    monkeypatch.setattr(community, "ROUTED_TAGS_PER_TASK", 2, raising=False)
+    routed = community.open_question_routing(spark, odd)
+    assert {tuple(r) for r in routed.collect()} == usual
+    assert routed.rdd.getNumPartitions() > 8
+
+
 def reception(posts, comments, compound):
     """(year, tone) -> newcomers and how many of them returned."""
     first, last = {}, {}

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -107,12 +108,12 @@ def index_keys(lines: LineHashes, edits: int) -> Iterator[tuple[np.ndarray, np.n
         yield every, lines.keys(a, b - a, lines.lengths, i)
 
 
-def probe_keys(lines: LineHashes, edits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def probe_keys(lines: LineHashes, edits: int, own: bool = True) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """(line numbers, keys) under which lines of this length or up to ``edits`` shorter may be indexed.
 
     Edits before a segment shift it, and those behind it bound the shift from
-    the other side, so few starts are possible.  The line's own segments are left
-    out: the index has them already.
+    the other side, so few starts are possible.  Without ``own`` the line's own
+    segments are left out, for callers that have them in an index already.
     """
     every, parts = np.arange(len(lines.lengths)), edits + 1
     for more in range(parts):
@@ -120,7 +121,7 @@ def probe_keys(lines: LineHashes, edits: int) -> Iterator[tuple[np.ndarray, np.n
         for i in range(parts):
             a, b = i * length // parts, (i + 1) * length // parts
             for shift in range(max(-i, more - edits + i), min(i, more + edits - i) + 1):
-                if not more and not shift:
+                if not (own or more or shift):
                     continue
                 fits = (length >= 0) & (a + shift >= 0) & (b + shift <= lines.lengths)
                 found = lines.keys(np.where(fits, a + shift, 0), np.where(fits, b - a, 0), length, i)
@@ -205,7 +206,8 @@ def linked_lines(docs: DataFrame, edits: int = EDITS, least: int = LEAST_CHARS)
     least = max(least, edits + 1)
     index = stored(docs.mapInArrow(_keyed(index_keys, edits, least), KEYED).distinct(), "line-index")
     # Most substrings stand in no index: those rows end where they are made.
-    probe = index.union(keep_likely(docs.mapInArrow(_keyed(probe_keys, edits, least), KEYED), "key", index.select("key")))
+    others = partial(probe_keys, own=False)
+    probe = index.union(keep_likely(docs.mapInArrow(_keyed(others, edits, least), KEYED), "key", index.select("key")))
     flips = F.bit_count(F.col("sketch").bitwiseXOR(F.col("other_sketch")))
     pairs = stored(index.withColumnsRenamed({"line": "other", "sketch": "other_sketch"}).join(probe, "key")
                    .where((F.col("line") != F.col("other")) & (flips <= 4 * edits))

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -64,6 +64,11 @@ def within(a: str, b: str, edits: int) -> bool:
     return bool(state[edits] >> (len(a) - len(b) + edits) & 1)
 
 
+@lru_cache(maxsize=4)
+def _powers(base: int, size: int) -> np.ndarray:
+    return np.cumprod(np.full(size, base, np.uint64))
+
+
 class LineHashes:
     """Hashes of substrings of many lines at once, from running sums of their characters.
 
@@ -79,8 +84,8 @@ class LineHashes:
         self.lengths = np.array([len(x) for x in lines], np.int64)
         self.starts = np.cumsum(self.lengths) - self.lengths
         size = len(self.codes) + 1
-        powers = np.cumprod(np.full(size, self.BASE, np.uint64))
-        self.undo = np.cumprod(np.full(size, pow(self.BASE, -1, 1 << 64), np.uint64))
+        # In sizes of powers of two, so that most calls find them made.
+        powers, self.undo = (_powers(base, 1 << size.bit_length())[:size] for base in (self.BASE, pow(self.BASE, -1, 1 << 64)))
         self.sums = np.append(np.uint64(0), np.cumsum(self.codes * powers[:-1]))
 
     def keys(self, start: np.ndarray, size: np.ndarray, length: np.ndarray, segment: int) -> np.ndarray:

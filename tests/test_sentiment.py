@@ -11,7 +11,6 @@ from forumspark.functions import vader
 from forumspark.functions.html import strip_html
 from forumspark.functions.rounding import round_half_even
 from forumspark.operators.sentiment import score_latest, score_text
-from forumspark.plans.common import Forum
 from tests import vader_python
 
 # A small test lexicon; values are made up for the test.
@@ -117,13 +116,13 @@ def test_scoring_makes_no_row_per_word(spark, lexicon):
     assert scored.count() == 1
 
 
-def test_latest_version_is_scored_in_one_pass(spark, lexicon, odd):
+def test_latest_version_is_scored_in_one_pass(spark, lexicon):
     docs = spark.createDataFrame([(1, 1, "good"), (1, 2, "<p>bad</p>"), (1, None, "good"), (2, 5, "good"), (2, 5, "good"), (3, None, "bad"), (None, 1, "bad")],
                                  "id long, version int, body string")
     got = {r.id: (r.version, r.compound > 0) for r in score_latest(docs, "id", "body", lexicon, "version").collect()}
     assert got == {1: (2, False), 2: (5, True)}
-    # The posts are not read a second time to find their latest versions.
-    assert "Join" not in Forum(spark, odd).post_scores()._jdf.queryExecution().optimizedPlan().toString()
+    # The rows are not read a second time to find their latest versions.
+    assert "Join" not in score_latest(docs, "id", "body", lexicon, "version")._jdf.queryExecution().optimizedPlan().toString()
 
 
 def test_each_distinct_token_is_analysed_once():

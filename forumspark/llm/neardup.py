@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forumspark.operators.broadcast import broadcast_if_small
@@ -172,9 +172,9 @@ def _apart(pairs: DataFrame, group: DataFrame) -> DataFrame:
 
 
 def _rarest_shingles(sets: DataFrame, similarity: float) -> DataFrame:
-    """Enough of each set's rarest shingles that two sets within ``similarity`` have one in common: (id, size, spread, shingle).
+    """Enough of each set's rarest shingles that two sets within ``similarity`` have one in common: (id, size, turn, spread, shingle).
 
-    ``spread`` is the mean number of sets that a set's shingles stand in.
+    ``turn`` is the shingle's place in its set, rarest first.  ``spread`` is the mean number of sets that a set's shingles stand in.
     Shingles of one set only are left out.
     """
     each = sets.select("id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
@@ -183,7 +183,7 @@ def _rarest_shingles(sets: DataFrame, similarity: float) -> DataFrame:
     # Two such sets share at least this part of either, rounded up.
     shared = F.ceil(F.col("size") * round(similarity * 100) / 100)
     return (counted.withColumns({"turn": F.row_number().over(of_set.orderBy("n", "shingle")), "spread": F.avg("n").over(of_set)})
-            .where((F.col("turn") <= F.col("size") - shared + 1) & (F.col("n") > 1)).select("id", "size", "spread", "shingle"))
+            .where((F.col("turn") <= F.col("size") - shared + 1) & (F.col("n") > 1)).select("id", "size", "turn", "spread", "shingle"))
 
 
 def _central_pairs(rare: DataFrame, group: DataFrame) -> DataFrame:
@@ -197,15 +197,31 @@ def _central_pairs(rare: DataFrame, group: DataFrame) -> DataFrame:
 
 
 def _remaining_pairs(rare: DataFrame, group: DataFrame, similarity: float) -> DataFrame:
-    """All pairs of different components with a rare shingle in common and sizes that allow ``similarity``."""
-    rows = stored(rare.join(group, F.col("id") == F.col("node")).select("shingle", "id", "size", "component"), "rare-shingles")
+    """All pairs of different components that may reach ``similarity`` by their rarest shingle in common.
+
+    Two sets that need n shingles in common have at least n - 1 others behind
+    the rarest of these, in either set.  Edited copies that are too far from
+    their original differ from each other before they come to its shingles, so
+    they rarely meet here.
+    """
+    rows = stored(rare.join(group, F.col("id") == F.col("node")).select("shingle", "id", "size", "turn", "component"), "rare-shingles")
     # Sets of a shingle's largest component are met by the others only, never by each other.
-    largest = (rows.groupBy("shingle", "component").agg(F.count("*").alias("n")).groupBy("shingle")
-               .agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("parts")).where("parts > 1"))
-    others = rows.join(largest, "shingle").where("component != largest").select(
-        "shingle", "largest", F.col("id").alias("other"), F.col("size").alias("other_size"), F.col("component").alias("other_component"))
+    largest = (rows.groupBy("shingle", "component").agg(F.count("*").alias("n"), F.min("size").alias("least")).groupBy("shingle")
+               .agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.min("least").alias("least"), F.count("*").alias("parts"))
+               .where("parts > 1").drop("parts"))
     percent = round(similarity * 100)
-    near = F.least("size", "other_size") * 100 >= F.greatest("size", "other_size") * percent
+
+    def enough(size: Column, other_size: Column, left: Column) -> Column:
+        """Whether ``left`` shingles in common suffice for two sets of these sizes."""
+        return left * (100 + percent) >= (size + other_size) * percent
+
+    # A partner has at least the smallest size there is, and the part of this one's that the similarity asks for.
+    left = F.col("size") - F.col("turn") + 1
+    partner = F.greatest("least", F.ceil(F.col("size") * percent / 100))
+    rows = rows.join(largest, "shingle").where(enough(F.col("size"), partner, left)).withColumn("left", left)
+    others = rows.where("component != largest").select(
+        "shingle", F.col("id").alias("other"), F.col("size").alias("other_size"), F.col("left").alias("other_left"), F.col("component").alias("other_component"))
+    near = enough(F.col("size"), F.col("other_size"), F.least("left", "other_left"))
     once = (F.col("component") == F.col("largest")) | (F.col("id") < F.col("other"))
     return (others.join(rows, "shingle").where((F.col("component") != F.col("other_component")) & once & near)
             .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())

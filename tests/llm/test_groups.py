@@ -55,6 +55,16 @@ def test_many_edited_copies_of_one_text_are_one_group(corpus):
     assert {r.component_id for r in got} == {0} and sum(r.kept for r in got) == 1
 
 
+def test_copies_too_far_from_each_other_are_not_compared_in_pairs(spark):
+    """Made-up sets: 200 copies of one, each with about a fifth of its values replaced, and a close copy of one of these."""
+    rng, new = random.Random(3), iter(range(10_000, 1_000_000))
+    sets = {i: [next(new) if rng.random() < 0.2 else v for v in range(600)] for i in range(200)}
+    sets[200] = [next(new) if v % 50 == 0 else x for v, x in enumerate(sets[7])]
+    rare = neardup._rarest_shingles(spark.createDataFrame(list(sets.items()), "id long, shingles array<long>"), 0.75)
+    apart = spark.createDataFrame([(i, i) for i in sets], "node long, component long")
+    assert [tuple(r) for r in neardup._remaining_pairs(rare, apart, 0.75).collect()] == [(7, 200)]
+
+
 def test_near_duplicates_of_no_rows(corpus):
     assert neardup.near_duplicates(corpus(["x"]).where("doc_id < 0")).count() == 0
 

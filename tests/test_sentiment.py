@@ -132,6 +132,24 @@ def test_each_distinct_token_is_analysed_once():
     assert vader._word.cache_info().misses == 3
 
 
+def test_neighbours_are_examined_only_where_one_can_matter(monkeypatch):
+    seen, examine = [], vader._in_context
+    monkeypatch.setattr(vader, "_in_context", lambda words, *rest: seen.append(words) or examine(words, *rest))
+    for text in ["a plain day with good weather and bad roads", "the weather is not good"]:
+        vader.scores(text, dict(LEXICON))
+    assert seen == [("weather", "is", "not", "good")]
+
+
+def test_mixed_phrases_match_plain_python():
+    """Made-up word salad of all kinds of words that change their neighbours."""
+    rng, lex, score = random.Random(2), dict(LEXICON), vader.scorer(dict(LEXICON))
+    phrases = [*lex, *vader.BOOSTERS, *vader.NEGATE, *vader.SPECIAL_CASE_IDIOMS, "so", "this", "at", "of", "but", "GOOD", "Bad!", "BUT,", "x"] + ["plain", "words"] * 30
+    for _ in range(5000):
+        text = " ".join(rng.choices(phrases, k=rng.randint(0, 9)))
+        text = text.upper() if rng.random() < 0.1 else text
+        assert score(text) == vader_python.scores(text, lex), text
+
+
 def test_score_properties(spark, sf001):
     raw = spark.read.parquet(os.path.join(sf001, "post_comments.parquet"))
     lex_df = spark.read.parquet(os.path.join(sf001, "lexicon.parquet"))

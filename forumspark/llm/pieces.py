@@ -15,6 +15,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +30,8 @@ TABLE_WORDS = 600_000
 LONGEST_KEPT = 64
 # Characters of text whose new words are segmented together.
 GROUP_CHARS = 1 << 20
+# Bytes of text whose ids and decoded texts are held at a time; one longer text stays whole.
+SLICE_BYTES = 1 << 18
 
 
 def model_path(tokenizer_dir: str | None = None) -> str:
@@ -98,11 +101,16 @@ class WordTable:
         return next(self.encode_all([text]))
 
 
-def slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that the results of one cut stay small in memory."""
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 500, text_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut record batches by the size of their second column's texts, so that the results of one cut stay small in memory."""
     for batch in batches:
-        for start in range(0, batch.num_rows, rows):
-            yield batch.slice(start, rows)
+        sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False)
+        ends, start = np.cumsum(sizes, dtype=np.int64), 0
+        while start < batch.num_rows:
+            fits = int(np.searchsorted(ends, ends[start] - sizes[start] + text_bytes, "right"))
+            end = min(max(fits, start + 1), start + rows)
+            yield batch.slice(start, end - start)
+            start = end
 
 
 def encode_documents(docs: DataFrame, model_file: str | None = None, end_id: bool = True) -> DataFrame:

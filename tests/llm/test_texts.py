@@ -151,3 +151,12 @@ def test_disguised_personal_data_is_found_and_lookalikes_are_not(spark):
 def test_no_documents_and_no_numbers_give_no_personal_data(corpus):
     assert personal_data.find_personal_data(corpus(["x"]).limit(0)).isEmpty()
     assert [r.spans for r in personal_data.find_personal_data(corpus(["only words", None])).collect()] == [[], []]
+
+
+def test_texts_are_encoded_in_small_cuts():
+    import pyarrow as pa
+    texts = ["x" * 1000] * 30 + [None, "", "y" * 5000, None] + ["z"] * 20
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(len(texts))), "text": pa.array(texts, pa.string())})
+    cuts = [c.column(1).to_pylist() for c in pieces.slices(iter([batch, batch.slice(0, 0)]), rows=12, text_bytes=4000)]
+    assert sum(cuts, []) == texts
+    assert all(len(c) <= 12 and (len(c) == 1 or sum(len(t or "") for t in c) <= 4000) for c in cuts)

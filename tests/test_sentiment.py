@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from forumspark.functions import vader
 from forumspark.functions.html import strip_html
 from forumspark.functions.rounding import round_half_even
+from forumspark.operators import sentiment
 from forumspark.operators.sentiment import score_latest, score_text
 from tests import vader_python
 
@@ -125,6 +126,19 @@ def test_latest_version_is_scored_in_one_pass(spark, lexicon):
     assert "Join" not in score_latest(docs, "id", "body", lexicon, "version")._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_texts_in_one_row_group_are_scored_by_many_tasks(spark, lexicon, monkeypatch, tmp_path):
+    monkeypatch.setattr(sentiment, "PARTITIONS_KEY", "not.set")
+    rows = spark.range(20_000).select("id", F.when(F.col("id") % 2 == 0, "good").otherwise("bad").alias("body"))
+    rows.coalesce(1).write.parquet(str(tmp_path / "one"))
+    rows.repartition(spark.sparkContext.defaultParallelism).write.parquet(str(tmp_path / "many"))
+    dealt = {}
+    for name in ("one", "many"):
+        scored = score_text(spark.read.parquet(str(tmp_path / name)), "id", "body", lexicon)
+        dealt[name] = "RepartitionByExpression" in scored._jdf.queryExecution().optimizedPlan().toString()
+        assert scored.where((F.col("compound") > 0) == (F.col("id") % 2 == 0)).count() == 20_000
+    assert dealt == {"one": True, "many": False}
+
+
 def test_each_distinct_token_is_analysed_once():
     vader._word.cache_clear()
     for text in ["good day, GOOD day,", "good day,"] * 3:

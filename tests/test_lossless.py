@@ -1,12 +1,13 @@
 """Inputs that must come through unchanged: character references, padded names, odd dump and ARFF lines. All are made up."""
 
 import datetime as dt
+import random
 from statistics import median
 
 import pytest
 from pyspark.sql import functions as F
 
-from forumspark.functions.html import strip_html
+from forumspark.functions.html import NAMED_ENTITIES, plain_text, strip_html
 from forumspark.operators.graph import connected_components, pagerank
 from forumspark.plans import forum
 from forumspark.sources import xml_dump
@@ -20,6 +21,16 @@ def test_every_kind_of_character_reference(spark):
     assert got == "α½ê⇒ A 😀 \ufffd &lt; &unknown; a & b"
 
 
+def test_plain_text_is_the_same_in_python_and_in_columns(spark):
+    parts = ["<p>", "</P >", "<script>", "<scripté>", "<SCRIPT src='x'>", "</script >", "<style\n>", "</style>", "<!--", "-->", "<", ">", "<1", "<é>", "<ſ>",
+             "&", ";", "&amp;", "&#", "&#0;", "&#150;", "&#x81;", "&#X1f600;", "&#55296;", "&#x110000;", "&#00000000000065;", "&#12345678;",
+             "&bogus;", "&frac12;", "a", " é", "\n", "\u2028", "\u00a0"]
+    rng = random.Random(3)
+    texts = [None, "", *(f"&{name};" for name in NAMED_ENTITIES), *("".join(rng.choices(parts, k=9)) for _ in range(5000))]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", strip_html("t").alias("plain")).collect()
+    assert [r.t for r in rows if plain_text(r.t) != r.plain] == []
+
+
 def test_csv_report_keeps_text(spark, tmp_path):
     rows = [(1, "  padded "), (2, 'a "quoted", name'), (3, "two\nlines"), (4, "back\\slash")]
     back = write_csv_report(spark.createDataFrame(rows, "i int, t string"), str(tmp_path / "r"), ["i"])
